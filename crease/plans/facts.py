@@ -67,22 +67,33 @@ def name_candidates(players: DataFrame) -> DataFrame:
     return p.groupBy("player_name").agg(F.array_sort(F.collect_list("player_id")).alias("player_ids"))
 
 
-def _names_by_match(stg: DataFrame) -> DataFrame:
-    """Distinct (match_id, name) over the six roles."""
-    names = F.array(*[F.col(c) for c, _ in PLAYER_ROLES])
+def _names_by_match(stg: DataFrame, roles: list[str] | None = None) -> DataFrame:
+    """Distinct (match_id, name) over the given role columns (default all six)."""
+    names = F.array(*[F.col(c) for c in (roles or [c for c, _ in PLAYER_ROLES])])
     return (stg.select("match_id", F.explode(names).alias("name"))
             .filter(F.col("name").isNotNull()).distinct())
 
 
-def match_name_map(stg: DataFrame, index: DataFrame, value: str) -> DataFrame:
+def match_name_map(stg: DataFrame, index: DataFrame, value: str,
+                   roles: list[str] | None = None) -> DataFrame:
     """(match_id, names) with ``names`` a map from each printed name of the match to
     ``value`` of the index (an ID, or a list of IDs). The map holds the distinct names
     of one match, a few dozen entries however many deliveries the match has."""
-    pairs = _names_by_match(stg).join(index, F.col("name") == F.col("player_name"), "left")
+    pairs = _names_by_match(stg, roles).join(index, F.col("name") == F.col("player_name"), "left")
     return (pairs.groupBy("match_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("name", value))).alias("names")))
 
 
+def with_player_ids(df: DataFrame, players: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """Add resolved player IDs to any delivery-level DataFrame with a ``match_id`` and
+    printed-name columns; ``roles`` maps name columns to the ID columns to add. Names
+    resolve as in the fact, through one join on ``match_id``."""
+    names = match_name_map(df, name_index(players), "player_id", list(roles))
+    joined = df.join(names, "match_id", "left")
+    ids = [F.try_element_at(F.col("names"), F.col(src)).alias(dst) for src, dst in roles.items()]
+    return joined.select(*[F.col(c) for c in df.columns], *ids)
+
+
 def _fact_columns(with_ids: dict) -> list:
     innings = F.col("innings")
     batting = F.when(innings == 1, team_id("team_1")).when(innings == 2, team_id("team_2"))

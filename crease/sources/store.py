@@ -4,8 +4,13 @@ A replaced table is rewritten in full on each run. A kept table keeps its rows b
 runs and only gains rows whose key is not stored yet. Plain Parquet has no MERGE, so a
 kept table is a folder of committed batches:
 
-    <table>/batch-<millis>-<id>/part-*.parquet   committed, visible to readers
-    <table>/_pending/<id>/...                    being written, invisible
+    <table>/batch-<seq>-<id>/part-*.parquet        committed rows
+    <table>/batch-<seq>-<id>-full/part-*.parquet   committed full content
+    <table>/_pending/<id>/...                      being written, invisible
+
+Readers see the last full batch and every batch after it. A first load and a full
+refresh both publish a full batch, so a refresh replaces the table atomically too;
+the batches it supersedes stay on storage, unread.
 
 A load writes its new rows into a fresh pending folder and then publishes it with one
 directory rename, so readers see a load whole or not at all. Because the new rows are
@@ -28,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BATCH_PREFIX = "batch-"
+FULL_SUFFIX = "-full"
 PENDING = "_pending"
 
 
@@ -77,10 +83,6 @@ class _FileSystem:
         if not fs.rename(s, d):
             raise IOError(f"could not publish {src} as {dst}")
 
-    def delete(self, path: str) -> None:
-        p, fs = self._path(path)
-        fs.delete(p, True)
-
 
 class TableStore:
     """A folder of named Parquet tables."""
@@ -108,7 +110,10 @@ class TableStore:
     # Kept tables ---------------------------------------------------------------------
 
     def batches(self, name: str) -> list[str]:
-        return [d for d in self.fs.list_dirs(self.path(name)) if d.startswith(BATCH_PREFIX)]
+        """The committed batches readers see, oldest first."""
+        all_batches = [d for d in self.fs.list_dirs(self.path(name)) if d.startswith(BATCH_PREFIX)]
+        bases = [i for i, d in enumerate(all_batches) if d.endswith(FULL_SUFFIX)]
+        return all_batches[bases[-1]:] if bases else all_batches
 
     def exists(self, name: str) -> bool:
         return bool(self.batches(name))
@@ -131,9 +136,14 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(pending)
         return pending
 
-    def publish(self, name: str, pending: str) -> str:
-        """Make a staged batch visible with one directory rename."""
-        batch = f"{self.path(name)}/{BATCH_PREFIX}{int(time.time() * 1000):015d}-{os.path.basename(pending)}"
+    def publish(self, name: str, pending: str, full: bool = False) -> str:
+        """Make a staged batch visible with one directory rename. Sequence numbers are
+        the publish time in milliseconds, kept increasing even if the clock steps back."""
+        existing = [d for d in self.fs.list_dirs(self.path(name)) if d.startswith(BATCH_PREFIX)]
+        last = int(existing[-1][len(BATCH_PREFIX):].split("-")[0]) if existing else 0
+        seq = max(int(time.time() * 1000), last + 1)
+        suffix = FULL_SUFFIX if full or not existing else ""
+        batch = f"{self.path(name)}/{BATCH_PREFIX}{seq:015d}-{os.path.basename(pending)}{suffix}"
         self.fs.rename(pending, batch)
         return batch
 
@@ -150,3 +160,9 @@ class TableStore:
         pending = self.stage(name, self.new_rows(name, batch, key))
         self.publish(name, pending)
         return self.read(name, batch.schema)
+
+    def refresh(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a kept table's content with ``rows`` in one atomic publish."""
+        pending = self.stage(name, rows)
+        self.publish(name, pending, full=True)
+        return self.read(name, rows.schema)
