@@ -330,3 +330,32 @@ def incomplete_chases(spark, source_dir):
 
 def load_monitoring(spark, source_dir):
     return quality.load_monitoring(_both(spark, source_dir))
+
+
+# Streams -------------------------------------------------------------------------------
+
+def _stream_run(spark, source_dir, view):
+    from crease.streaming import live
+    store = TableStore.fresh(spark, label="stream")
+    stream = live.feed_stream(spark, source_dir, UPDATE)
+    q = live.start_live_view(stream, view, store.path(f"live_{view}"), store.path(f"_checkpoints/{view}"))
+    q.awaitTermination()
+    return live.current_view(spark, store.path(f"live_{view}"), view)
+
+
+def stream_live_batting(spark, source_dir):
+    return _stream_run(spark, source_dir, "batting")
+
+
+def stream_live_scoreboard(spark, source_dir):
+    return _stream_run(spark, source_dir, "scoreboard")
+
+
+def stream_late_deliveries(spark, source_dir, allowed_days: int = 2):
+    from crease.streaming import live
+    store = TableStore.fresh(spark, label="stream")
+    stream = live.feed_stream(spark, source_dir, UPDATE)
+    for q in live.route_late_rows(stream, store.path("late_deliveries"), store.path("on_time_deliveries"),
+                                  store.path("_checkpoints/late"), allowed_days):
+        q.awaitTermination()
+    return spark.read.parquet(store.path("late_deliveries"))

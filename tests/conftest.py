@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 import tempfile
@@ -39,6 +40,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if getattr(v, "tzinfo", None) is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return str(v)[:10] if len(str(v)) <= 10 or str(v)[10:] in ("", " 00:00:00") else str(v)
     return v
