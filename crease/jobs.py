@@ -359,3 +359,26 @@ def stream_late_deliveries(spark, source_dir, allowed_days: int = 2):
                                   store.path("_checkpoints/late"), allowed_days):
         q.awaitTermination()
     return spark.read.parquet(store.path("late_deliveries"))
+
+
+# Models and identity -------------------------------------------------------------------
+
+def chase_win_model(spark, source_dir):
+    from crease.plans import forecasts
+    store = TableStore.fresh(spark, label="models")
+    return forecasts.chase_win_model(_raw(spark, source_dir), store.path("chase_win_model"))
+
+
+def first_innings_total_model(spark, source_dir):
+    from crease.plans import forecasts
+    store = TableStore.fresh(spark, label="models")
+    return forecasts.first_innings_total_model(_raw(spark, source_dir), store.path("first_innings_total_model"))
+
+
+def team_strength_ratings(spark, source_dir):
+    from crease.plans import forecasts
+    return forecasts.team_strength_ratings(_raw(spark, source_dir))
+
+
+def player_identity_components(spark, source_dir):
+    return quality.player_identity_components(_raw(spark, source_dir))
