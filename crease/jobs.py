@@ -49,23 +49,23 @@ def dim_events(spark, source_dir):
 
 
 def dim_venues(spark, source_dir):
-    return TableStore.fresh(spark).replace("dim_venues", _schema(spark, source_dir).venues)
+    return _schema(spark, source_dir).venues
 
 
 def dim_teams(spark, source_dir):
-    return TableStore.fresh(spark).replace("dim_teams", _schema(spark, source_dir).teams)
+    return _schema(spark, source_dir).teams
 
 
 def dim_players(spark, source_dir):
-    return TableStore.fresh(spark).replace("dim_players", _schema(spark, source_dir).players)
+    return _schema(spark, source_dir).players
 
 
 def dim_officials(spark, source_dir):
-    return TableStore.fresh(spark).replace("dim_officials", _schema(spark, source_dir).officials)
+    return _schema(spark, source_dir).officials
 
 
 def dim_matches(spark, source_dir):
-    return TableStore.fresh(spark).replace("dim_matches", _schema(spark, source_dir).matches)
+    return _schema(spark, source_dir).matches
 
 
 def fct_deliveries(spark, source_dir):

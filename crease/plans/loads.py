@@ -22,42 +22,25 @@ BUILD_ORDER = ["dim_events", "dim_venues", "dim_teams", "dim_players", "dim_offi
                "dim_matches", "fct_deliveries", "player_match_performance"]
 
 
-def _table(schema: StarSchema, name: str) -> DataFrame:
-    return {
-        "dim_events": lambda: schema.events,
-        "dim_venues": lambda: schema.venues,
-        "dim_teams": lambda: schema.teams,
-        "dim_players": lambda: schema.players,
-        "dim_officials": lambda: schema.officials,
-        "dim_matches": lambda: schema.matches,
-        "fct_deliveries": lambda: schema.fact,
-        "player_match_performance": lambda: schema.performance,
-    }[name]()
+# Star-schema attribute holding each replaced table.
+_ATTRIBUTE = {"dim_venues": "venues", "dim_teams": "teams", "dim_players": "players",
+              "dim_officials": "officials", "dim_matches": "matches"}
 
 
 def build_all(store: TableStore, raw: DataFrame) -> DataFrame:
     """Build every stored table from the raw feed: kept tables gain their unseen keys
-    (everything on a first run), replaced tables are overwritten. The performance table
-    is built from the stored dimensions and fact, so the fact is computed once.
+    (everything on a first run), replaced tables are overwritten. The dimensions are
+    written once, straight into the store; the performance table is then built from
+    the stored fact, so the fact is computed once.
 
     Returns (table_name, row_count) as stored after the run."""
-    schema = StarSchema(raw)
-    for name in BUILD_ORDER:
-        if name == "player_match_performance":
-            stored = StarSchema(raw)
-            stored.__dict__.update({
-                "events": store.read("dim_events"),
-                "venues": store.spark.read.parquet(store.path("dim_venues")),
-                "teams": store.spark.read.parquet(store.path("dim_teams")),
-                "players": store.spark.read.parquet(store.path("dim_players")),
-                "matches": store.spark.read.parquet(store.path("dim_matches")),
-                "fact": store.read("fct_deliveries"),
-            })
-            store.replace(name, stored.performance)
-        elif name in KEPT:
-            store.append_new(name, _table(schema, name), KEPT[name])
-        else:
-            store.replace(name, _table(schema, name))
+    schema = StarSchema(raw, store=store)
+    store.append_new("dim_events", schema.events, KEPT["dim_events"])
+    for name, attribute in _ATTRIBUTE.items():
+        getattr(schema, attribute)
+    store.append_new("fct_deliveries", schema.fact, KEPT["fct_deliveries"])
+    schema.__dict__["fact"] = store.read("fct_deliveries")
+    store.replace("player_match_performance", schema.performance)
     return row_counts(store)
 
 

@@ -1,7 +1,15 @@
 """The star schema as one object: staging, dimensions, fact and aggregates of a feed.
 
-Tables are lazy DataFrames built on first use and shared between the jobs that need
-them, so one job plan never builds the same dimension twice.
+Tables are built on first use and shared between the plans that need them. The
+dimensions are small (distinct tuples) but each costs a scan of the feed, and the
+player dimension a 29-slot unpivot of the 48 roster columns; several plans read them
+(name resolution, name lookups, match joins). So each dimension is computed once and
+written as a Parquet table into a table store under the session's shared checkpoint
+folder: later plans read the small stored table instead of rescanning the feed, a lost
+executor recomputes nothing upstream of it, and Catalyst plans joins against it with
+its real file size (a dimension is broadcast only when that size is under the
+threshold). The fact and the aggregates stay lazy; they are as large as the feed and
+are streamed through by their consumers.
 """
 
 from __future__ import annotations
@@ -13,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crease.plans import aggregates, dimensions, facts, marts
 from crease.sources.feed import stage_deliveries
+from crease.sources.store import TableStore
 
 
 class StarSchema:
@@ -21,9 +30,20 @@ class StarSchema:
     ``fact_filter`` restricts the fact (and so the aggregates and the mart) to some
     rows while the dimensions still come from every row."""
 
-    def __init__(self, raw: DataFrame, fact_filter=None):
+    def __init__(self, raw: DataFrame, fact_filter=None, store: TableStore | None = None):
         self.raw = raw
         self.fact_filter = fact_filter
+        self._store = store
+
+    @property
+    def store(self) -> TableStore:
+        if self._store is None:
+            self._store = TableStore.fresh(self.raw.sparkSession, label="model")
+        return self._store
+
+    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a dimension once into the store and read it back."""
+        return self.store.replace(name, df)
 
     @cached_property
     def stg(self) -> DataFrame:
@@ -31,31 +51,32 @@ class StarSchema:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return dimensions.dim_dates(self.stg)
+        return self.materialize("dim_dates", dimensions.dim_dates(self.stg))
 
     @cached_property
     def events(self) -> DataFrame:
-        return dimensions.dim_events(self.stg)
+        # Not "dim_events": that name is the insert-only table the loads keep.
+        return self.materialize("dim_events_all", dimensions.dim_events(self.stg))
 
     @cached_property
     def venues(self) -> DataFrame:
-        return dimensions.dim_venues(self.stg)
+        return self.materialize("dim_venues", dimensions.dim_venues(self.stg))
 
     @cached_property
     def teams(self) -> DataFrame:
-        return dimensions.dim_teams(self.stg)
+        return self.materialize("dim_teams", dimensions.dim_teams(self.stg))
 
     @cached_property
     def players(self) -> DataFrame:
-        return dimensions.dim_players(self.stg)
+        return self.materialize("dim_players", dimensions.dim_players(self.stg))
 
     @cached_property
     def officials(self) -> DataFrame:
-        return dimensions.dim_officials(self.stg)
+        return self.materialize("dim_officials", dimensions.dim_officials(self.stg))
 
     @cached_property
     def matches(self) -> DataFrame:
-        return dimensions.dim_matches(self.stg)
+        return self.materialize("dim_matches", dimensions.dim_matches(self.stg))
 
     @cached_property
     def fact_source(self) -> DataFrame:

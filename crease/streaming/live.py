@@ -13,8 +13,10 @@ rewrites its own folder, so restarts never double-count.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -22,6 +24,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from crease.functions.dates import iso_date
 from crease.sources.feed import RAW_SCHEMA, conform
 
+# The per-group functions below run in Python workers; shipping them by value means the
+# workers need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INNINGS = ["match_id", "innings"]
 BALL = ["over_number", "delivery_number"]
 STATE_SCHEMA = "versions string"
