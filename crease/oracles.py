@@ -2,8 +2,8 @@
 jobs against an independent formulation.
 
 Each statement reads the source tables as views named ``ball_by_ball``,
-``ball_by_ball_update`` and ``example_ids``. Statements may embed others by writing
-their name in braces (``{dim_players}``).
+``ball_by_ball_update`` and ``example_ids``. Statements may embed other statements or
+fragments by writing their name in braces (``{dim_players}``).
 """
 
 from __future__ import annotations
@@ -13,26 +13,28 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
-def _raw_sql() -> dict[str, str]:
+def _read(folder: Path) -> dict[str, str]:
     return {p.stem: "\n".join(line for line in p.read_text().splitlines()
-                              if not line.lstrip().startswith("--"))
-            for p in sorted(SQL_DIR.glob("*.sql"))}
+                              if not line.lstrip().startswith("--")).strip()
+            for p in sorted(folder.glob("*.sql"))}
 
 
-def _expand(name: str, raw: dict[str, str], depth: int = 0) -> str:
-    if depth > 5:
+def _expand(name: str, texts: dict[str, str], depth: int = 0) -> str:
+    if depth > 6:
         raise ValueError(f"SQL nesting too deep at {name}")
-    text = raw[name]
-    for other in raw:
+    text = texts[name]
+    for other in texts:
         token = "{" + other + "}"
         if token in text:
-            text = text.replace(token, _expand(other, raw, depth + 1))
+            text = text.replace(token, _expand(other, texts, depth + 1))
     return text
 
 
 def oracle_sql() -> dict[str, str]:
-    raw = _raw_sql()
-    return {name: _expand(name, raw) for name in raw}
+    """Query name -> SQL. Files under ``fragments`` are pieces embedded by queries."""
+    queries = _read(SQL_DIR)
+    texts = {**_read(SQL_DIR / "fragments"), **queries}
+    return {name: _expand(name, texts) for name in queries}
 
 
 ORACLE_SQL = oracle_sql()
