@@ -3,11 +3,13 @@ jobs against an independent formulation.
 
 Each statement reads the source tables as views named ``ball_by_ball``,
 ``ball_by_ball_update`` and ``example_ids``. Statements may embed other statements or
-fragments by writing their name in braces (``{dim_players}``).
+fragments by writing their name in braces (``{dim_players}``), or read it over another
+relation than the first feed table (``{fct_deliveries|both_feeds}``).
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
@@ -27,6 +29,10 @@ def _expand(name: str, texts: dict[str, str], depth: int = 0) -> str:
         token = "{" + other + "}"
         if token in text:
             text = text.replace(token, _expand(other, texts, depth + 1))
+        # {name|relation}: the statement with the first feed table read from ``relation``.
+        for relation in set(re.findall(r"\{" + re.escape(other) + r"\|([a-z_]+)\}", text)):
+            inner = re.sub(r"\bball_by_ball\b", relation, _expand(other, texts, depth + 1))
+            text = text.replace("{" + other + "|" + relation + "}", inner)
     return text
 
 
