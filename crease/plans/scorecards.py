@@ -2,9 +2,9 @@
 progressions of single matches.
 
 Reports that follow an innings ball by ball first keep one version of each delivery
-(the feed re-sends and corrects rows) and then use windows partitioned by
-(match, innings); a window partition is one innings, whose size the laws of the game
-bound, so no window ever spans a season or the whole table.
+(the feed re-sends and corrects rows, and a key's versions are reduced by a partial
+aggregate), then build running totals in two levels, per over and within an over, so
+no task ever sorts a whole innings, let alone a season.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.cricket import is_legal_ball
 from crease.functions.numbers import overs_notation, ratio_half_up
+from crease.operators.running import running_totals
 from crease.operators.versions import one_version_per_key
 
 DELIVERY_KEY = ["match_id", "innings", "over_number", "delivery_number"]
@@ -84,17 +85,11 @@ def partnerships(raw: DataFrame) -> DataFrame:
         F.max(_has_wicket()).alias("ended_by_wicket")))
 
 
-def _innings_order():
-    return Window.partitionBy("match_id", "innings").orderBy("over_number", "delivery_number")
-
-
 def fall_of_wickets(raw: DataFrame) -> DataFrame:
     """Team score and wicket number at each dismissal."""
     d = latest_deliveries(raw, ["runs_total", "wicket_kind", "wicket_player_out"])
-    upto = _innings_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.select("*",
-                 F.sum(_has_wicket().cast("long")).over(upto).alias("wicket_number"),
-                 F.sum(F.col("runs_total").cast("long")).over(upto).alias("score"))
+    d = running_totals(d, ["match_id", "innings"], "over_number", "delivery_number",
+                       {"wicket_number": _has_wicket(), "score": F.col("runs_total")})
     return d.filter(_has_wicket()).select(
         "match_id", "innings", "over_number", "delivery_number",
         F.col("wicket_player_out").alias("player_out"), "wicket_number", "score")
@@ -125,19 +120,17 @@ def chase_states(raw: DataFrame) -> DataFrame:
     d = latest_deliveries(raw, ["runs_total", "wicket_kind", "extras_wides", "extras_noballs"])
     target = (d.filter(F.col("innings") == 1).groupBy("match_id")
               .agg((F.sum("runs_total") + 1).alias("target")))
-    chase = d.filter(F.col("innings") == 2).join(target, "match_id")
-    before = (Window.partitionBy("match_id").orderBy("over_number", "delivery_number")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy("match_id")
+    chase = d.filter(F.col("innings") == 2)
+    totals = chase.groupBy("match_id").agg(F.sum(F.col("runs_total").cast("long")).alias("chase_runs"))
+    chase = running_totals(chase, ["match_id", "innings"], "over_number", "delivery_number",
+                           {"runs_before": F.col("runs_total"), "legal_before": is_legal_ball(),
+                            "wickets_lost": _has_wicket()}, inclusive=False)
+    chase = chase.join(target, "match_id").join(totals, "match_id")
     return chase.select(
         "match_id", "over_number", "delivery_number", "target",
-        (F.col("target") - F.coalesce(F.sum(F.col("runs_total").cast("long")).over(before), F.lit(0)))
-        .alias("runs_needed"),
-        (F.lit(INNINGS_BALLS) - F.coalesce(F.sum(is_legal_ball().cast("long")).over(before), F.lit(0)))
-        .alias("balls_left"),
-        F.coalesce(F.sum(_has_wicket().cast("long")).over(before), F.lit(0)).alias("wickets_lost"),
-        "runs_total",
-        F.sum(F.col("runs_total").cast("long")).over(whole).alias("chase_runs"),
+        (F.col("target") - F.col("runs_before")).alias("runs_needed"),
+        (F.lit(INNINGS_BALLS) - F.col("legal_before")).alias("balls_left"),
+        "wickets_lost", "runs_total", "chase_runs",
     )
 
 
