@@ -33,9 +33,9 @@ def test_second_run_keeps_first_run_rows(spark, sf001):
 
 def test_stopped_load_restarts_to_the_same_table(spark, sf001):
     first, both = _feeds(spark, sf001)
-    reference = TableStore.fresh(spark, label="test-load")
-    loads.load_fact(reference, first)
-    want = _rows(loads.load_fact(reference, both))
+    uninterrupted = TableStore.fresh(spark, label="test-load")
+    loads.load_fact(uninterrupted, first)
+    want = _rows(loads.load_fact(uninterrupted, both))
 
     store = TableStore.fresh(spark, label="test-load")
     run1 = _rows(loads.load_fact(store, first))
