@@ -182,6 +182,10 @@ def season_top_wicket_takers(spark, source_dir):
     return seasons.season_top_wicket_takers(s.raw, s.players)
 
 
+def fielding_by_match(spark, source_dir):
+    return seasons.fielding_by_match(_schema(spark, source_dir).fact)
+
+
 def team_season_standings(spark, source_dir):
     return seasons.team_season_standings(_raw(spark, source_dir))
 

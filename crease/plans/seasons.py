@@ -100,6 +100,25 @@ def season_top_wicket_takers(raw: DataFrame, players: DataFrame) -> DataFrame:
             .filter(F.col("rank") <= LEADERBOARD_PLACES))
 
 
+# Dismissal kinds credited to a fielder as a catch.
+CATCH_KINDS = ["caught", "caught and bowled"]
+
+
+def fielding_by_match(fact: DataFrame) -> DataFrame:
+    """Catches, run outs and stumpings per fielder ID and match, from the resolved
+    fielder IDs of the delivery fact. A run out with two fielders credits both."""
+    d = (fact.filter(F.col("is_wicket"))
+         .select("match_id", "wicket_kind",
+                 F.explode(F.array_distinct(F.array("wicket_fielder1_id", "wicket_fielder2_id"))).alias("fielder_id"))
+         .filter(F.col("fielder_id").isNotNull()))
+    kind = F.col("wicket_kind")
+    return d.groupBy("match_id", "fielder_id").agg(
+        F.count_if(kind.isin(*CATCH_KINDS)).alias("catches"),
+        F.count_if(kind == "run out").alias("run_outs"),
+        F.count_if(kind == "stumped").alias("stumpings"),
+        F.count(F.lit(1)).alias("dismissals"))
+
+
 def team_season_standings(raw: DataFrame) -> DataFrame:
     """Played, won, lost and undecided per team and competition season."""
     m = raw.select("match_id", *SEASON, "team_1", "team_2", "winner").distinct()
