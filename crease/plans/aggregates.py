@@ -1,6 +1,6 @@
 """Batting and bowling figures per player and match.
 
-Both follow the same plan: aggregate the fact per (match, team, player) first, then
+Both come from one aggregate of the fact per (match, side, team, player), then
 join the small aggregate to the match dimension. A match whose attributes vary between
 rows has several ``dim_matches`` rows, and every fact row counts once per matching row;
 grouping by the matched row's date key therefore multiplies each group's counts and
@@ -29,16 +29,46 @@ def match_date_variants(matches: DataFrame) -> DataFrame:
     return matches.groupBy("match_id", "match_date_key").agg(F.count(F.lit(1)).alias("variants"))
 
 
-def batting_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
-    f = fact.filter(F.col("batter_id").isNotNull())
-    per_player = f.groupBy("match_id", "batting_team_id", "batter_id").agg(
-        F.sum("runs_batter").alias("runs"),
+def player_match_totals(fact: DataFrame) -> DataFrame:
+    """Per (match, side, team, player) totals for both sides of every delivery, in one
+    pass: each delivery yields a batting row (batting team, batter) and a bowling row
+    (bowling team, bowler), and one partial-then-final aggregate computes the figures
+    of both. Batting and bowling are filters of this one aggregate, so a plan that
+    needs both (the performance table) scans and shuffles the fact once and reuses the
+    exchange."""
+    side = [
+        F.struct(F.lit("bat").alias("side"), F.col("batting_team_id").alias("team_id"),
+                 F.col("batter_id").alias("player_id")),
+        F.struct(F.lit("bowl").alias("side"), F.col("bowling_team_id").alias("team_id"),
+                 F.col("bowler_id").alias("player_id")),
+    ]
+    d = fact.select("match_id", "runs_batter", "runs_total", "is_wicket", "wicket_kind",
+                    "wicket_player_out_id", "extras_wides", "extras_noballs", F.inline(F.array(*side)))
+    d = d.filter(F.col("player_id").isNotNull())
+    return d.groupBy("match_id", "side", "team_id", "player_id").agg(
         F.count(F.lit(1)).alias("balls"),
-        F.count_if(F.col("runs_batter") == 4).alias("n4"),
-        F.count_if(F.col("runs_batter") == 6).alias("n6"),
-        F.max(F.when(F.col("is_wicket") & (F.col("wicket_player_out_id") == F.col("batter_id")), 1)
+        F.sum("runs_batter").alias("bat_runs"),
+        F.count_if(F.col("runs_batter") == 4).alias("bat_n4"),
+        F.count_if(F.col("runs_batter") == 6).alias("bat_n6"),
+        F.max(F.when(F.col("is_wicket") & (F.col("wicket_player_out_id") == F.col("player_id")), 1)
               .otherwise(0)).alias("is_out"),
+        F.sum("runs_total").alias("runs"),
+        F.count_if(F.col("is_wicket") & is_bowler_wicket("wicket_kind")).alias("wkts"),
+        F.count_if(F.col("runs_total") == 0).alias("dots"),
+        F.count_if(F.col("runs_total") == 4).alias("n4"),
+        F.count_if(F.col("runs_total") == 6).alias("n6"),
+        F.sum("extras_wides").alias("wd"),
+        F.sum("extras_noballs").alias("nb"),
     )
+
+
+def batting_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
+    totals = player_match_totals(fact) if totals is None else totals
+    per_player = totals.filter(F.col("side") == "bat").select(
+        "match_id", F.col("team_id").alias("batting_team_id"), F.col("player_id").alias("batter_id"),
+        F.col("bat_runs").alias("runs"), "balls", F.col("bat_n4").alias("n4"),
+        F.col("bat_n6").alias("n6"), "is_out")
     k = F.col("variants")
     g = per_player.join(match_date_variants(matches), "match_id")
     g = g.select(
@@ -64,18 +94,12 @@ def batting_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame) ->
         "sixes", "is_out", "strike_rate", "scored_hundred", "scored_fifty")
 
 
-def bowling_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
-    f = fact.filter(F.col("bowler_id").isNotNull())
-    per_player = f.groupBy("match_id", "bowling_team_id", "bowler_id").agg(
-        F.count(F.lit(1)).alias("balls"),
-        F.sum("runs_total").alias("runs"),
-        F.count_if(F.col("is_wicket") & is_bowler_wicket("wicket_kind")).alias("wkts"),
-        F.count_if(F.col("runs_total") == 0).alias("dots"),
-        F.count_if(F.col("runs_total") == 4).alias("n4"),
-        F.count_if(F.col("runs_total") == 6).alias("n6"),
-        F.sum("extras_wides").alias("wd"),
-        F.sum("extras_noballs").alias("nb"),
-    )
+def bowling_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
+    totals = player_match_totals(fact) if totals is None else totals
+    per_player = totals.filter(F.col("side") == "bowl").select(
+        "match_id", F.col("team_id").alias("bowling_team_id"), F.col("player_id").alias("bowler_id"),
+        "balls", "runs", "wkts", "dots", "n4", "n6", "wd", "nb")
     k = F.col("variants")
     g = per_player.join(match_date_variants(matches), "match_id").select(
         "match_id", "match_date_key", "bowling_team_id", "bowler_id",

@@ -90,13 +90,17 @@ class StarSchema:
     def fact_literal(self) -> DataFrame:
         return facts.fct_deliveries_literal(self.fact_source, self.players)
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        return aggregates.player_match_totals(self.fact)
+
     @cached_property
     def batting(self) -> DataFrame:
-        return aggregates.batting_by_match(self.fact, self.matches, self.players)
+        return aggregates.batting_by_match(self.fact, self.matches, self.players, self.totals)
 
     @cached_property
     def bowling(self) -> DataFrame:
-        return aggregates.bowling_by_match(self.fact, self.matches, self.players)
+        return aggregates.bowling_by_match(self.fact, self.matches, self.players, self.totals)
 
     @cached_property
     def performance(self) -> DataFrame:
