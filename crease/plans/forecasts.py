@@ -29,17 +29,15 @@ FIRST_OVERS_SEEN = 10
 
 
 def eligible_matches(raw: DataFrame) -> DataFrame:
-    """Matches with a parseable date and no recorded special result (tie, no result,
-    D/L), each with its date and whether it is a test match. (match_id, match_date,
-    is_test)"""
+    """Matches with a parseable date on their rows (the earliest if rows disagree) and
+    no recorded special result (tie, no result, D/L) on any row, each with its date and
+    whether it is a test match. (match_id, match_date, is_test)"""
     d = latest_deliveries(raw, ["dates_1", "match_result", "method"])
     g = d.groupBy("match_id").agg(
         F.min(iso_date("dates_1")).alias("match_date"),
-        F.count(iso_date("dates_1")).alias("dated"),
-        F.count(F.lit(1)).alias("rows"),
         F.count("match_result").alias("results"),
         F.count("method").alias("methods"))
-    ok = (F.col("dated") == F.col("rows")) & (F.col("results") == 0) & (F.col("methods") == 0)
+    ok = F.col("match_date").isNotNull() & (F.col("results") == 0) & (F.col("methods") == 0)
     return g.filter(ok).select("match_id", "match_date",
                                (F.col("match_date") >= F.lit(TEST_FROM)).alias("is_test"))
 
