@@ -4,6 +4,7 @@ held-out accuracy."""
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from crease import jobs
@@ -94,7 +95,9 @@ def _auc(scores, labels):
     return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_chase_model_held_out_accuracy(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_chase_model_held_out_accuracy(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     from crease.plans import forecasts
     from crease.sources.feed import read_feed
     raw = read_feed(spark, sf001)
@@ -107,7 +110,9 @@ def test_chase_model_held_out_accuracy(spark, sf001):
     assert abs(pdf["win_probability"].mean() - pdf["label"].mean()) <= 0.05
 
 
-def test_first_innings_model_beats_the_mean(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_first_innings_model_beats_the_mean(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     from crease.plans import forecasts
     from crease.sources.feed import read_feed
     feats = forecasts.first_innings_features(read_feed(spark, sf001))
