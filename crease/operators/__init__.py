@@ -6,10 +6,10 @@ from crease.operators.calendar import calendar
 from crease.operators.lookup import lookup
 from crease.operators.checks import check_unique, check_not_null
 from crease.operators.versions import one_version_per_key
-from crease.operators.components import connected_components
+from crease.operators.components import components_by_shared_value, connected_components
 from crease.operators.running import running_totals
 
 __all__ = [
     "keyed_dimension", "unpivot_entities", "calendar", "lookup", "check_unique",
-    "check_not_null", "one_version_per_key", "connected_components", "running_totals",
+    "check_not_null", "one_version_per_key", "connected_components", "components_by_shared_value", "running_totals",
 ]

@@ -1,46 +1,67 @@
-"""Connected components of a bipartite graph, by distributed label propagation."""
+"""Connected components of a graph given as an edge list, by randomised contraction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.store import storage_root
+from crease.sources.scratch import Scratch
 
 
-def connected_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Component label of every ``left`` node of a bipartite edge list.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Label every node of an edge list with the smallest node of its component.
 
-    Two left nodes are connected when a chain of edges through shared right nodes joins
-    them. Each left node starts labelled with itself; every round a right node takes
-    the smallest label of its left neighbours and every left node the smallest label of
-    its right neighbours, until no label changes. The result labels each left node with
-    the smallest left node of its component.
+    ``left`` and ``right`` hold nodes of one type; a row links the two. A row whose ends
+    are equal only makes the node known; rows with a NULL end are ignored.
 
-    Each round is two joins and two aggregations on the edge list, all distributed;
-    only the count of changed labels reaches the driver. Lineage is cut with
-    ``DataFrame.checkpoint`` into the session's checkpoint folder every round, so a lost
-    executor recomputes at most one round.
+    Every round gives each node a fresh random rank and merges it into the lowest-ranked
+    node among itself and its neighbours. The expected number of nodes shrinks by a
+    constant factor whatever the graph looks like, so a chain of n nodes takes about
+    log(n) rounds. The per-round choices are then followed back from the last round to
+    the first. All steps are joins and aggregations with a map-side partial step; each
+    round's tables are stored, which lets skewed joins be split.
 
     Returns (node, label)."""
-    storage_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna().distinct()
-    e = e.checkpoint()
-    labels = e.select(F.col("l").alias("node")).distinct().withColumn("label", F.col("node"))
-    for rnd in range(1, max_rounds + 1):
-        right_labels = (e.join(labels, e.l == labels.node)
-                        .groupBy("r").agg(F.min("label").alias("rl")))
-        proposed = (e.join(right_labels, "r")
-                    .groupBy(F.col("l").alias("node")).agg(F.min("rl").alias("cand")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.coalesce("cand", "label") < F.col("label")).alias("changed")))
-        # Reliable checkpoint: the labels are one row per node, and writing them each
-        # round keeps the plan of the next round short.
-        updated = updated.checkpoint()
-        changed = updated.filter("changed").count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    scratch = Scratch(edges.sparkSession)
+    pairs = scratch.store(edges.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna())
+    turned = pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    links = scratch.store(pairs.union(turned).where("u <> v").distinct())
+    choices: list[DataFrame] = []
+    while not links.isEmpty():
+        def rank(node: str):
+            return F.struct(F.xxhash64(node, F.lit(len(choices))).alias("rank"),
+                            F.col(node).alias("node"))
+        choice = scratch.store(
+            links.groupBy("u").agg(F.min(rank("v")).alias("best"))
+            .select("u", F.least("best", rank("u"))["node"].alias("into")))
+        choices.append(choice)
+        merged = (links.join(choice, "u").select(F.col("into").alias("a"), "v")
+                  .join(choice.withColumnRenamed("u", "v"), "v")
+                  .select(F.col("a").alias("u"), F.col("into").alias("v")))
+        shrunk = scratch.store(merged.where("u <> v").distinct())
+        scratch.drop(links)
+        links = shrunk
+    nodes = pairs.select("u").union(pairs.select("v")).distinct()
+    if not choices:
+        return nodes.select(F.col("u").alias("node"), F.col("u").alias("label"))
+    roots = choices[-1]
+    for choice in reversed(choices[:-1]):
+        later = roots.select(F.col("u").alias("into"), F.col("into").alias("root"))
+        roots = scratch.store(choice.join(later, "into", "left")
+                              .select("u", F.coalesce("root", "into").alias("into")))
+    smallest = scratch.store(roots.groupBy("into").agg(F.min("u").alias("label")))
+    labels = roots.join(smallest, "into").select(F.col("u").alias("node"), "label")
+    alone = nodes.join(roots, "u", "left_anti").select(F.col("u").alias("node"), F.col("u").alias("label"))
+    return labels.union(alone)
+
+
+def components_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
+    """Components of nodes that are linked by holding a common value.
+
+    Each value links its nodes to the smallest of them, one row per (node, value), so a
+    value held by many nodes never forms all their pairs. Returns (node, label)."""
+    scratch = Scratch(rows.sparkSession)
+    held = scratch.store(rows.select(F.col(node).alias("node"), F.col(value).alias("value"))
+                         .dropna().distinct())
+    first = scratch.store(held.groupBy("value").agg(F.min("node").alias("first")))
+    return connected_components(held.join(first, "value"), "node", "first")

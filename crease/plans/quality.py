@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.dates import iso_date
 from crease.operators.checks import check_unique
-from crease.operators.components import connected_components
+from crease.operators.components import components_by_shared_value
 from crease.operators.unpivot import unpivot_entities
 from crease.plans.scorecards import DELIVERY_KEY, INNINGS_BALLS, latest_deliveries
 from crease.sources.feed import ROSTER_NAME_COLUMNS, RAW_SCHEMA
@@ -119,7 +119,7 @@ def player_identity_components(raw: DataFrame) -> DataFrame:
     """Player IDs linked through shared printed names, grouped into identity clusters:
     each ID with the smallest ID of its cluster, the cluster's size and all its names."""
     pairs = roster_pairs(raw)
-    labels = connected_components(pairs, "player_id", "player_name")
+    labels = components_by_shared_value(pairs, "player_id", "player_name")
     labelled = pairs.join(labels, pairs.player_id == labels.node).select("label", "player_name")
     names = labelled.groupBy("label").agg(F.array_sort(F.collect_set("player_name")).alias("names"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_ids"))
