@@ -50,8 +50,9 @@ def _pieces(texts: Iterable[bytes | None]) -> Iterator[tuple[int, bytes]]:
         yield i, text[at:] if at else text
 
 
-def _hash_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of the pieces, and how many words each has."""
+def _hash_pieces(pieces: list[bytes], prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hashes of whole words and one of each length of word beginnings, and how
+    many words each piece has."""
     data = np.frombuffer(b" ".join(pieces) + b" ", np.uint8)
     space = np.concatenate(([True], IS_SPACE[data]))
     starts = np.flatnonzero(space[:-1] & ~space[1:])
@@ -59,18 +60,20 @@ def _hash_pieces(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate((np.zeros(1, np.uint64),
                            np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)), dtype=np.uint64)))
     back = powers(pow(BASE, -1, 1 << 64), len(data))
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
+    stops = np.stack([ends, *(np.minimum(ends, starts + n) for n in prefixes)])
+    hashes = mix((sums[stops] - sums[starts]) * back[starts])
     first = np.cumsum([0] + [len(p) + 1 for p in pieces])
     return hashes, np.diff(np.searchsorted(starts, first))
 
 
-def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of all texts in order, and the number of words per text."""
+def prefix_hashes(texts: list[bytes | None], prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, a row for whole words and one for the
+    first so many bytes of each word; and the number of words per text."""
     counts = np.zeros(len(texts), np.int64)
-    found, group, owners, size = [np.zeros(0, np.uint64)], [], [], 0
+    found, group, owners, size = [np.zeros((1 + len(prefixes), 0), np.uint64)], [], [], 0
 
     def finish() -> None:
-        hashes, n = _hash_pieces(group)
+        hashes, n = _hash_pieces(group, prefixes)
         found.append(hashes)
         np.add.at(counts, owners, n)
 
@@ -83,7 +86,13 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
             group, owners, size = [], [], 0
     if group:
         finish()
-    return np.concatenate(found), counts
+    return np.concatenate(found, axis=1), counts
+
+
+def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of all texts in order, and the number of words per text."""
+    hashes, counts = prefix_hashes(texts, ())
+    return hashes[0], counts
 
 
 def ngrams(words: np.ndarray, width: int) -> np.ndarray:
