@@ -82,7 +82,7 @@ class Model:
 
 
 def logistic(rows: np.ndarray, columns: np.ndarray, wanted: np.ndarray, width: int,
-             ridge: float = 0.3, rounds: int = 200) -> tuple[np.ndarray, float]:
+             ridge: float = 0.3, rounds: int = 120) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge-regularised logistic regression on binary features."""
     n = len(wanted)
     weights, bias = np.zeros(width), 0.0
@@ -96,7 +96,7 @@ def logistic(rows: np.ndarray, columns: np.ndarray, wanted: np.ndarray, width: i
     return weights, bias
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000, most_features: int = 2_048) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000, most_features: int = 1_024) -> Model:
     """Train on at most ``most_labelled`` labelled documents, picked by a hash of doc_id.
 
     ``labels`` has doc_id, quality (0 is low) and toxic (1 is toxic). For each target the
