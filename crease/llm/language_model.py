@@ -12,8 +12,6 @@ before the first word.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.arrays import BLOCK, BLOCKS, HALF, blocks, edges, gather, mapped, write_array
 from crease.llm.hashing import mix, word_hashes
-from crease.llm.warc import _open
 from crease.sources.scratch import Scratch
 
 END = mix(np.array([77], np.uint64))[0]
-HALF = np.uint64(32)
 
 
 def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,73 +38,6 @@ def pairs_of(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return before >> HALF << HALF | tokens >> HALF
 
 
-def edges(shards: int) -> np.ndarray:
-    """The smallest 64-bit value of every shard but the first."""
-    return np.array([-(-(s << 32) // shards) << 32 for s in range(1, shards)], np.uint64)
-
-
-def _squeeze(values: np.ndarray) -> bytes:
-    """Ascending values, as compressed steps of their upper and lower halves."""
-    halves = np.concatenate((np.diff(values >> HALF, prepend=np.uint64(0)), values & np.uint64(0xFFFFFFFF)))
-    return pa.compress(halves.astype("<u4").tobytes(), "zstd", asbytes=True)
-
-
-def _expand(data: bytes, n: int) -> np.ndarray:
-    halves = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), "<u4").astype(np.uint64)
-    return np.cumsum(halves[:n], dtype=np.uint64) << HALF | halves[n:]
-
-
-def _add(values: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values, ascending, with the sum of their counts."""
-    value, count = np.concatenate(values), np.concatenate(counts)
-    order = np.argsort(value, kind="stable")
-    value, count = value[order], count[order]
-    first = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.zeros(0, np.int64)
-    return value[first], np.add.reduceat(count, first) if len(first) else count
-
-
-BLOCK = "shard long, kind string, n long, values binary, counts binary"
-
-
-def _blocks(kind: str, values: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[dict]:
-    """Counted, ascending values cut by shard."""
-    cuts = [0, *np.searchsorted(values, edges(shards)), len(values)]
-    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a:
-            yield {"shard": shard, "kind": kind, "n": b - a, "values": _squeeze(values[a:b]),
-                   "counts": pa.compress(counts[a:b].astype("<i8").tobytes(), "zstd", asbytes=True)}
-
-
-def _gather(rows: list[dict], kind: str) -> tuple[np.ndarray, np.ndarray]:
-    own = [r for r in rows if r["kind"] == kind]
-    return _add([np.zeros(0, np.uint64)] + [_expand(r["values"], r["n"]) for r in own],
-                [np.zeros(0, np.int64)] + [np.frombuffer(pa.decompress(r["counts"], 8 * r["n"], "zstd", asbytes=True), "<i8") for r in own])
-
-
-def _write(folder: str, name: str, array: np.ndarray) -> str:
-    system, root = _open(folder)
-    system.create_dir(root, recursive=True)
-    path = f"{name}-{uuid.uuid4().hex}"
-    with system.open_output_stream(f"{root}/{path}", compression=None) as out:
-        out.write(array.tobytes())
-    return f"{folder}/{path}"
-
-
-def _map(path: str, kind: str) -> np.ndarray:
-    """A file as an array in mapped memory. Files that are not on a mounted file system
-    are copied first; the copy has no name, so it goes when the worker ends."""
-    system, inner = _open(path)
-    if system.get_file_info(inner).size == 0:
-        return np.zeros(0, kind)
-    if system.type_name == "local":
-        return np.memmap(inner, kind, "r")
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(inner) as source:
-        while data := source.read(1 << 24):
-            copy.write(data)
-        copy.flush()
-        return np.memmap(copy, kind, "r")
-
-
 def discounts(n: list[int]) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     if not n[0] or not n[1]:
@@ -136,7 +66,7 @@ class Model:
         cuts = [0, *np.searchsorted(wanted, edges(self.shards)), len(wanted)]
         for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a and shard in self.files[table]:
-                keys, numbers = _mapped(self.files[table][shard]), _mapped(self.files[f"{table}_numbers"][shard], "<i4")
+                keys, numbers = mapped(self.files[table][shard]), mapped(self.files[f"{table}_numbers"][shard], "<i4")
                 if len(keys):
                     at = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
                     found[a:b] = numbers.reshape(-1, width)[at] * (keys[at] == wanted[a:b])[:, None]
@@ -165,17 +95,6 @@ class Model:
                 np.add.reduceat(base[back], starts), np.add.reduceat(np.log10(chance), starts))
 
 
-_open_files: dict[str, np.ndarray] = {}
-
-
-def _mapped(path: str, kind: str = "<u8") -> np.ndarray:
-    if path not in _open_files:
-        if len(_open_files) > 20_000:
-            _open_files.clear()
-        _open_files[path] = _map(path, kind)
-    return _open_files[path]
-
-
 def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_000_000) -> Model:
     """Count the words and word pairs of all whole texts of ``docs`` and store the model.
 
@@ -193,7 +112,7 @@ def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_
             tokens, before = (np.concatenate(x) for x in zip(*held))
             held.clear()
             rows = [b for kind, x in (("words", tokens), ("pairs", pairs_of(before, tokens)))
-                    for b in _blocks(kind, *np.unique(x, return_counts=True), shards)]
+                    for b in blocks(kind, *np.unique(x, return_counts=True), shards)]
             return pa.RecordBatch.from_pylist(rows, BLOCKS)
 
         for batch in batches:
@@ -206,27 +125,27 @@ def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_
 
     def merge(table: pa.Table) -> pa.Table:
         rows, shard = table.to_pylist(), table["shard"][0].as_py()
-        words, word_counts = _gather(rows, "words")
-        pairs, pair_counts = _gather(rows, "pairs")
+        words, word_counts = gather(rows, "words")
+        pairs, pair_counts = gather(rows, "pairs")
         first = np.flatnonzero(np.diff(pairs >> HALF, prepend=~pairs[:1] >> HALF))
         by_count = [np.add.reduceat(x, first) for x in (
             pair_counts, *((pair_counts == k).astype(np.int64) for k in (1, 2)), (pair_counts > 2).astype(np.int64))]
         arrays = {"words": words, "words_numbers": word_counts.astype("<i4"), "pairs": pairs, "pairs_numbers": pair_counts.astype("<i4"),
                   "contexts": pairs[first] >> HALF << HALF, "contexts_numbers": np.stack(by_count, axis=1).astype("<i4")}
         endings, kinds = np.unique(pairs << HALF, return_counts=True)
-        found = [{"shard": shard, "kind": name, "file": _write(folder, name, array)} for name, array in arrays.items()]
+        found = [{"shard": shard, "kind": name, "file": write_array(folder, name, array)} for name, array in arrays.items()]
         found.append({"shard": shard, "kind": "totals", "totals": [int(word_counts.sum()), len(words), len(pairs),
                                                                     *(int((pair_counts == k).sum()) for k in (1, 2, 3, 4))]})
-        found += _blocks("endings", endings, kinds, shards)
+        found += blocks("endings", endings, kinds, shards)
         return pa.Table.from_pylist(found, MERGED)
 
     def end(table: pa.Table) -> pa.Table:
         rows, shard = table.to_pylist(), table["shard"][0].as_py()
-        endings, kinds = _gather(rows, "endings")
+        endings, kinds = gather(rows, "endings")
         off = [int((kinds == k).sum()) for k in (1, 2, 3, 4)]
         return pa.Table.from_pylist(
-            [{"shard": shard, "kind": "endings", "file": _write(folder, "endings", endings)},
-             {"shard": shard, "kind": "endings_numbers", "file": _write(folder, "endings", kinds.astype("<i4"))},
+            [{"shard": shard, "kind": "endings", "file": write_array(folder, "endings", endings)},
+             {"shard": shard, "kind": "endings_numbers", "file": write_array(folder, "endings", kinds.astype("<i4"))},
              {"shard": shard, "kind": "ending_totals", "totals": [len(endings), *off]}], MERGED)
 
     merged = "shard long, kind string, n long, values binary, counts binary, file string, totals array<long>"
@@ -248,7 +167,6 @@ def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_
     return model
 
 
-BLOCKS = pa.schema([("shard", pa.int64()), ("kind", pa.string()), ("n", pa.int64()), ("values", pa.binary()), ("counts", pa.binary())])
 MERGED = pa.schema([*BLOCKS, ("file", pa.string()), ("totals", pa.list_(pa.int64()))])
 
 

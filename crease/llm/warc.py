@@ -16,10 +16,10 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.files import open_path
 from crease.sources.scratch import Scratch
 
 INDEX = ("file string, offset long, length long, record_id long, url string, "
@@ -29,11 +29,6 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BREAKS = re.compile(r"[\x00-\x20\x7f]")
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    local = re.match(r"(?:file:)?(/.*)", path)
-    return (fs.LocalFileSystem(), re.sub("^/+", "/", local[1])) if local else fs.FileSystem.from_uri(path)
-
-
 def record_bytes(record_id: int, url: str | None, digest: str, payload: bytes,
                  refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member. A revisit names the record it repeats and leaves the
@@ -88,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100,
     pages = pages.select("record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
+        system, root = open_path(folder)
         system.create_dir(root, recursive=True)
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         with system.open_output_stream(f"{root}/{name}", compression=None) as out:
@@ -125,7 +120,7 @@ def read_ranges(chosen: list[tuple[str, int, int]], gap: int, most: int) -> Iter
                and chosen[to][1] + chosen[to][2] - start <= most):
             end = max(end, chosen[to][1] + chosen[to][2])
             to += 1
-        system, path = _open(file)
+        system, path = open_path(file)
         with system.open_input_file(path) as source:
             data = source.read_at(end - start, start)
         yield [data[o - start:o - start + n] for _, o, n in chosen[at:to]]
