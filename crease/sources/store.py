@@ -40,18 +40,21 @@ PENDING = "_pending"
 def storage_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder. When the session names none (a local
     run or a test), a private folder is created and registered as the checkpoint
-    folder, so ``DataFrame.checkpoint`` and stored tables share it."""
+    folder, so ``DataFrame.checkpoint`` and stored tables share it. On a cluster that
+    folder would lie on one machine only, so a session without a shared one is an error."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="crease-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
-class _FileSystem:
+class FileSystem:
     """The few Hadoop file-system calls the store needs, so it works on any storage the
     cluster's Hadoop configuration knows (HDFS, object stores, local files)."""
 
@@ -67,6 +70,10 @@ class _FileSystem:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def list_dirs(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -90,7 +97,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _FileSystem(spark)
+        self.fs = FileSystem(spark)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "TableStore":

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crease.functions.dates import iso_date
 from crease.sources.feed import RAW_SCHEMA, conform
+from crease.sources.store import FileSystem
 
 # The per-group functions below run in Python workers; shipping them by value means the
 # workers need only pandas, not this package.
@@ -33,13 +34,14 @@ BALL = ["over_number", "delivery_number"]
 STATE_SCHEMA = "versions string"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A feed table read as a stream of files, conformed to the raw schema."""
-    stream = (spark.readStream.schema(RAW_SCHEMA)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    return conform(stream)
+def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A feed table read as a stream of files, conformed to the raw schema. The table is
+    one Parquet file or a folder of part files."""
+    path = f"{source_dir}/{name}.parquet"
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if FileSystem(spark).is_dir(path):
+        return conform(stream.parquet(path))
+    return conform(stream.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir))
 
 
 # Late rows -----------------------------------------------------------------------------
@@ -73,10 +75,9 @@ def route_late_rows(stream: DataFrame, late_path: str, on_time_path: str, checkp
 def _first_versions(new: pd.DataFrame, stored: list | None, value_cols: list[str]) -> pd.DataFrame:
     """Merge stored first versions with newly arrived rows: per ball, the row with the
     smallest load time (ties broken by content, so any arrival order gives the same
-    answer). Load times are integer nanoseconds."""
+    answer). Load times are whole microseconds since 1970, whatever the session's zone."""
     cols = BALL + ["loaded_at"] + value_cols
     new = new[cols].copy()
-    new["loaded_at"] = pd.to_datetime(new["loaded_at"], utc=True).astype("int64")
     if stored:
         old = pd.DataFrame(stored, columns=cols).astype(new.dtypes.to_dict(), errors="ignore")
         rows = pd.concat([new, old], ignore_index=True)
@@ -118,12 +119,12 @@ def _scoreboard_snapshot(key, rows: pd.DataFrame) -> pd.DataFrame:
         "runs": int(rows["runs_total"].sum()),
         "wickets": int(rows["wicket_kind"].notna().sum()),
         "legal_balls": int(legal.sum()),
-        "last_loaded_at": pd.Timestamp(int(rows["loaded_at"].max()), unit="ns", tz="UTC"),
+        "last_loaded_at": int(rows["loaded_at"].max()),
     }])
 
 
 BATTING_VIEW = "match_id long, innings int, batter string, runs long, balls long, fours long, sixes long"
-SCOREBOARD_VIEW = "match_id long, innings int, runs long, wickets long, legal_balls long, last_loaded_at timestamp"
+SCOREBOARD_VIEW = "match_id long, innings int, runs long, wickets long, legal_balls long, last_loaded_at long"
 
 LIVE_VIEWS = {
     "batting": (["batter", "runs_batter"], _batting_snapshot, BATTING_VIEW),
@@ -135,9 +136,12 @@ LIVE_VIEWS = {
 def live_snapshots(stream: DataFrame, view: str) -> DataFrame:
     """Snapshots of each innings' current figures, emitted as its rows arrive."""
     value_cols, summarise, schema = LIVE_VIEWS[view]
-    rows = stream.select(*INNINGS, *BALL, "loaded_at", *value_cols)
-    return rows.groupBy(*INNINGS).applyInPandasWithState(
+    rows = stream.select(*INNINGS, *BALL, F.unix_micros("loaded_at").alias("loaded_at"), *value_cols)
+    live = rows.groupBy(*INNINGS).applyInPandasWithState(
         _live(value_cols, summarise), schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    if view == "scoreboard":
+        live = live.withColumn("last_loaded_at", F.timestamp_micros("last_loaded_at"))
+    return live
 
 
 def start_live_view(stream: DataFrame, view: str, path: str, checkpoint: str):

@@ -62,12 +62,35 @@ def test_live_views_survive_restart(spark, sf001, tmp_path):
         (src / "ball_by_ball_update_1.parquet").unlink()
 
 
+def test_scoreboard_outside_utc_and_from_a_folder(spark, sf001, tmp_path):
+    folder = tmp_path / "feed.parquet"
+    folder.mkdir()
+    for table, path in split_update(sf001, folder, 3):
+        pq.write_table(table, path)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        live.start_live_view(live.feed_stream(spark, str(tmp_path), "feed"), "scoreboard",
+                             str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    got = live.current_view(spark, str(tmp_path / "out"), "scoreboard")
+    assert_same_rows(got, expected(folder, SCOREBOARD), got.columns)
+
+
 def test_late_rows_are_routed(spark, sf001, tmp_path):
     stream = live.feed_stream(spark, sf001, "ball_by_ball_update")
     late, on_time = tmp_path / "late", tmp_path / "on_time"
     for q in live.route_late_rows(stream, str(late), str(on_time), str(tmp_path / "ckpt")):
         q.awaitTermination()
-    total = spark.read.parquet(f"{sf001}/ball_by_ball_update.parquet").count()
+    keys = ["match_id", "innings", "over_number", "delivery_number", "days_late"]
+    want = duckdb.sql(f"""
+        SELECT match_id, innings, over_number, delivery_number,
+          date_diff('day', try_cast(dates_1 AS DATE), CAST(loaded_at AS DATE)) AS days_late
+        FROM read_parquet('{sf001}/ball_by_ball_update.parquet')
+        WHERE regexp_full_match(dates_1, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')""").fetchall()
+    want = sorted(r for r in want if r[-1] is not None and r[-1] > 2)
     got_late = spark.read.parquet(str(late))
-    assert got_late.count() + spark.read.parquet(str(on_time)).count() == total
-    assert got_late.filter("days_late <= 2 or match_date is null").count() == 0
+    assert want and sorted(map(tuple, got_late.select(keys).collect())) == want
+    total = spark.read.parquet(f"{sf001}/ball_by_ball_update.parquet").count()
+    assert len(want) + spark.read.parquet(str(on_time)).count() == total
