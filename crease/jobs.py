@@ -43,9 +43,9 @@ def dim_dates(spark, source_dir):
     return _schema(spark, source_dir).dates
 
 
-def dim_events(spark, source_dir):
-    store = TableStore.fresh(spark)
-    return loads.load_events(store, _raw(spark, source_dir))
+def dim_events(spark, source_dir, store=None):
+    """``store`` is the lasting table store to add to; a new one by default."""
+    return loads.load_events(store or TableStore.fresh(spark), _raw(spark, source_dir))
 
 
 def dim_venues(spark, source_dir):
@@ -68,8 +68,9 @@ def dim_matches(spark, source_dir):
     return _schema(spark, source_dir).matches
 
 
-def fct_deliveries(spark, source_dir):
-    return loads.load_fact(TableStore.fresh(spark), _raw(spark, source_dir))
+def fct_deliveries(spark, source_dir, store=None):
+    """``store`` is the lasting table store to add to; a new one by default."""
+    return loads.load_fact(store or TableStore.fresh(spark), _raw(spark, source_dir))
 
 
 def fct_deliveries_literal(spark, source_dir):
@@ -96,8 +97,14 @@ def player_match_performance_regular(spark, source_dir):
 
 # Loads ---------------------------------------------------------------------------------
 
-def full_build(spark, source_dir):
-    return loads.build_all(TableStore.fresh(spark), _raw(spark, source_dir))
+def full_build(spark, source_dir, store=None):
+    """Build all tables into ``store``, a lasting table store; a new one by default."""
+    return loads.build_all(store or TableStore.fresh(spark), _raw(spark, source_dir))
+
+
+def repeat_build(spark, source_dir, store=None):
+    """Build all tables, then again on the same store with the next batch added."""
+    return loads.build_twice(store or TableStore.fresh(spark), _raw(spark, source_dir), _both(spark, source_dir))
 
 
 def incremental_fact_load(spark, source_dir):
@@ -207,6 +214,16 @@ def phase_scoring(spark, source_dir):
     return seasons.phase_scoring(_raw(spark, source_dir))
 
 
+def venue_phase_scoring(spark, source_dir):
+    """Runs, wickets and run rate per ground and innings phase."""
+    return seasons.venue_phase_scoring(_raw(spark, source_dir))
+
+
+def batting_partnership_records(spark, source_dir):
+    """The highest partnership for each wicket in every competition season."""
+    return scorecards.partnership_records(_raw(spark, source_dir))
+
+
 def bowler_phase_economy(spark, source_dir):
     s = _schema(spark, source_dir)
     return seasons.bowler_phase_economy(s.raw, s.players)

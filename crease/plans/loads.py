@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
+from crease.plans.facts import delivery_key
 from crease.plans.model import StarSchema
 from crease.sources.store import TableStore
 
@@ -38,7 +40,7 @@ def build_all(store: TableStore, raw: DataFrame) -> DataFrame:
     store.append_new("dim_events", schema.events, KEPT["dim_events"])
     for name, attribute in _ATTRIBUTE.items():
         getattr(schema, attribute)
-    store.append_new("fct_deliveries", schema.fact, KEPT["fct_deliveries"])
+    store.append_new("fct_deliveries", unseen_deliveries(store, schema).fact, KEPT["fct_deliveries"])
     schema.__dict__["fact"] = store.read("fct_deliveries")
     store.replace("player_match_performance", schema.performance)
     return row_counts(store)
@@ -56,10 +58,28 @@ def row_counts(store: TableStore) -> DataFrame:
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def unseen_deliveries(store: TableStore, schema: StarSchema) -> StarSchema:
+    """Restrict the schema's fact to staged rows whose delivery key is not stored, before
+    any name is resolved for them. Dimensions still come from every row."""
+    if store.exists("fct_deliveries"):
+        stored = store.read("fct_deliveries").select(F.col("delivery_key").alias("stored_key"))
+        schema.__dict__["fact_source"] = schema.stg.join(
+            stored, delivery_key() == F.col("stored_key"), "left_anti")
+    return schema
+
+
+def build_twice(store: TableStore, first: DataFrame, second: DataFrame) -> DataFrame:
+    """Build every table from ``first``, then bring the same store up to date from
+    ``second``. Returns (table_name, first_rows, second_rows)."""
+    before = build_all(store, first).withColumnRenamed("row_count", "first_rows")
+    after = build_all(TableStore(store.spark, store.root), second).withColumnRenamed("row_count", "second_rows")
+    return before.join(after, "table_name")
+
+
 def load_fact(store: TableStore, raw: DataFrame) -> DataFrame:
     """Insert-only load of the delivery fact: dimensions and player IDs come from the
     whole source given, and only rows whose delivery key is not stored are appended."""
-    return store.append_new("fct_deliveries", StarSchema(raw).fact, "delivery_key")
+    return store.append_new("fct_deliveries", unseen_deliveries(store, StarSchema(raw)).fact, "delivery_key")
 
 
 def load_events(store: TableStore, raw: DataFrame) -> DataFrame:
@@ -76,5 +96,5 @@ def refresh_fact(store: TableStore, raw: DataFrame) -> DataFrame:
 def stage_fact_load(store: TableStore, raw: DataFrame) -> str:
     """The first half of ``load_fact``: write the new rows to a pending folder without
     publishing them. Used to show that a stopped load leaves no visible trace."""
-    fact = StarSchema(raw).fact
+    fact = unseen_deliveries(store, StarSchema(raw)).fact
     return store.stage("fct_deliveries", store.new_rows("fct_deliveries", fact, "delivery_key"))

@@ -95,6 +95,26 @@ def fall_of_wickets(raw: DataFrame) -> DataFrame:
         F.col("wicket_player_out").alias("player_out"), "wicket_number", "score")
 
 
+def partnership_records(raw: DataFrame) -> DataFrame:
+    """The highest partnership for each wicket in every competition season, all of them
+    where several share the most runs. A partnership is what an innings scores between two
+    dismissals, the ball of the second included, and is named after its last pair."""
+    d = latest_deliveries(raw.filter(F.col("innings").isin(1, 2)),
+                          ["runs_total", "wicket_kind", "batter", "non_striker"])
+    d = running_totals(d, ["match_id", "innings"], "over_number", "delivery_number",
+                       {"fallen": _has_wicket()}, inclusive=False)
+    last = F.max_by(F.struct("batter", "non_striker"), F.struct("over_number", "delivery_number"))
+    stands = d.groupBy("match_id", "innings", (F.col("fallen") + 1).alias("wicket_number")).agg(
+        F.sum("runs_total").alias("runs"), F.count(F.lit(1)).alias("balls"),
+        (F.count_if(_has_wicket()) == 0).alias("unbroken"), last.alias("pair"))
+    seasons = raw.groupBy("match_id").agg(F.min("event_name").alias("event_name"), F.min("season").alias("season"))
+    best = Window.partitionBy("event_name", "season", "wicket_number").orderBy(F.desc("runs"))
+    return (stands.join(seasons, "match_id").withColumn("place", F.rank().over(best)).filter("place = 1")
+            .select("event_name", "season", "wicket_number", "match_id", "innings",
+                    F.least("pair.batter", "pair.non_striker").alias("player_a"),
+                    F.greatest("pair.batter", "pair.non_striker").alias("player_b"), "runs", "balls", "unbroken"))
+
+
 def over_progression(raw: DataFrame) -> DataFrame:
     """Runs and wickets per over with running totals."""
     d = latest_deliveries(raw, ["runs_total", "wicket_kind", "extras_wides", "extras_noballs"])

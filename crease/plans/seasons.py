@@ -187,6 +187,17 @@ def phase_scoring(raw: DataFrame) -> DataFrame:
     return g.withColumn("run_rate", ratio_half_up("runs", "legal_balls", scale=6))
 
 
+def venue_phase_scoring(raw: DataFrame) -> DataFrame:
+    """Scoring rate and wickets per ground and innings phase."""
+    d = raw.filter(F.col("innings").isin(1, 2))
+    g = d.groupBy("venue", "city", innings_phase().alias("phase")).agg(
+        F.countDistinct("match_id").alias("matches"),
+        F.sum("runs_total").alias("runs"),
+        F.count_if(is_legal_ball()).alias("legal_balls"),
+        F.count_if(F.col("wicket_kind").isNotNull()).alias("wickets"))
+    return g.withColumn("run_rate", ratio_half_up("runs", "legal_balls", scale=6))
+
+
 def bowler_phase_economy(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Economy and wickets of each bowler ID per innings phase."""
     d = with_player_ids(

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark import InheritableThread
 
+from crease import jobs
 from crease.plans import loads
 from crease.sources.feed import read_feed
 from crease.sources.store import TableStore
@@ -66,3 +67,13 @@ def test_stopped_load_restarts_to_the_same_table(spark, sf001):
     assert seen in (run1, want)
     got = _rows(loads.load_fact(store, both))
     assert got == want
+
+
+def test_second_build_adds_to_the_same_store(spark, sf001):
+    store = TableStore.fresh(spark)
+    counts = {r.table_name: (r.first_rows, r.second_rows) for r in jobs.repeat_build(spark, sf001, store).collect()}
+    assert len(counts) == 8 and all(0 < a <= b for a, b in counts.values())
+    assert counts["fct_deliveries"][0] == spark.read.parquet(f"{sf001}/ball_by_ball.parquet").count()
+    assert counts["fct_deliveries"][1] == jobs.incremental_fact_load(spark, sf001).count()
+    again = {r.table_name: r.row_count for r in jobs.full_build(spark, sf001, store).collect()}
+    assert again["fct_deliveries"] == counts["fct_deliveries"][1] and again["dim_events"] == counts["dim_events"][1]

@@ -12,7 +12,8 @@ SQL = oracle_sql()
 # Reports that keep the latest version of each delivery; where two differing versions
 # share a load time either may be kept, so they are compared only on data without such
 # ties.
-TIE_SENSITIVE = {"fall_of_wickets", "over_progression", "chase_required_rate", "incomplete_chases"}
+TIE_SENSITIVE = {"fall_of_wickets", "over_progression", "chase_required_rate", "incomplete_chases",
+                 "batting_partnership_records"}
 
 
 def duck_rows(source_dir, sql):
