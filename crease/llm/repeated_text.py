@@ -9,8 +9,8 @@ meet in one task:
   mostly share theirs, and each such stretch of text is one region.
 * Regions whose anchor occurs once in the corpus are done. Of equal regions only the first
   is looked at further; all later ones are repeats throughout.
-* The regions that are left are put together by anchor. A suffix array of each group brings
-  equal windows side by side, and all but the earliest of them are repeats.
+* The regions that are left are put together by anchor. A suffix array of what may repeat in
+  them brings equal windows side by side, and all but the earliest of them are repeats.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ WINDOW, GRAM = 100, 32
 GRAMS = WINDOW - GRAM + 1
 CODES = mix(np.arange(9_000, 9_256, dtype=np.uint64))
 PIECE_BYTES = 1 << 20
+# Regions of several anchors are compared at once, up to about so many bytes.
+GROUP_BYTES = 1 << 20
 
 
 def _hashes(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice, back: np.ndarray) -> np.ndarray:
@@ -90,33 +92,57 @@ def regions(texts: list[bytes | None]) -> Iterator[dict[str, np.ndarray]]:
             group, first, size = [], i + 1, 0
 
 
-def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
-    """For each text, which of its 100-byte windows also start earlier, in a text before
-    it or further up in it."""
-    joined = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int16), -1) for t in texts])
-    order = np.array(suffix_array(joined.tolist()))
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    room = np.repeat(ends - 1, [len(t) + 1 for t in texts]) - np.arange(len(joined))
-    order = order[room[order] >= WINDOW]
-    views = np.lib.stride_tricks.sliding_window_view(joined, WINDOW)
-    same = np.zeros(len(order), bool)
-    for at in range(1, len(order), 10_000):
-        to = min(at + 10_000, len(order))
-        same[at:to] = (views[order[at:to]] == views[order[at - 1:to - 1]]).all(axis=1)
-    first = np.flatnonzero(~same)
-    repeated = np.zeros(len(joined), bool)
-    repeated[order] = True
-    if len(first):
-        repeated[np.minimum.reduceat(order, first)] = False
-    return np.split(repeated, ends[:-1])
-
-
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true flags."""
     edge = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).astype(np.int8)))
     return edge[::2], edge[1::2]
 
 
+def repeated_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 100-byte windows that also start earlier, in a text before or further up in
+    the same one: the text's number, the first window and the one after the last.
+
+    Only stretches of windows whose hash occurs twice can repeat. Equal stretches are told
+    apart from their first copy at once; a suffix array of the others decides the rest."""
+    sizes = np.array([len(t) + 1 for t in texts])
+    ends = np.cumsum(sizes)
+    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16)
+    data[ends - 1] = -1
+    n = len(data)
+    repeated = np.zeros(n, bool)
+    windows = np.flatnonzero(np.repeat(ends - 1, sizes) - np.arange(n) >= WINDOW)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[data] * powers(BASE, n), dtype=np.uint64)))
+    hashes = _hashes(sums, windows, windows + WINDOW, powers(pow(BASE, -1, 1 << 64), n)[windows])
+    _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    likely = np.zeros(n, bool)
+    likely[windows[times[kind] > 1]] = True
+
+    stretches: dict[bytes, np.ndarray] = {}
+    for a, b in zip(*_runs(likely)):
+        content = data[a:b + WINDOW - 1].tobytes()
+        if content in stretches:
+            repeated[a:b] = True
+        else:
+            stretches[content] = np.append(np.arange(a, b + WINDOW - 1), ends[-1] - 1)
+    if stretches:
+        place = np.concatenate(list(stretches.values()))
+        joined = data[place]
+        stops = np.repeat(np.flatnonzero(joined < 0), [len(s) for s in stretches.values()])
+        order = np.array(suffix_array(joined.tolist()))
+        order = order[stops[order] - order >= WINDOW]
+        views = np.lib.stride_tricks.sliding_window_view(joined, WINDOW)
+        same = np.zeros(len(order), bool)
+        for at in range(1, len(order), 10_000):
+            to = min(at + 10_000, len(order))
+            same[at:to] = (views[order[at:to]] == views[order[at - 1:to - 1]]).all(axis=1)
+        repeated[place[order]] = True
+        repeated[np.minimum.reduceat(place[order], np.flatnonzero(~same))] = False
+    start, end = _runs(repeated)
+    text = np.searchsorted(ends, start, "right")
+    first = (ends - sizes)[text]
+    return text, start - first, end - first
+
+
 def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame:
     """(doc_id, start, end): byte ranges of ``docs`` (doc_id, text) made of repeated
     100-byte strings. Ranges of a document may overlap; together they cover every such
@@ -181,20 +207,22 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame
         "anchor", "doc_id", "start", F.expr("substring(text, int(start) + 1, int(length))").alias("text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, group = None, []
+        anchor, group, size = None, [], 0
 
         def spans() -> pa.RecordBatch:
-            found = [(doc, start + a, start + b + WINDOW - 1) for (doc, start, _), flags in
-                     zip(group, repeated_windows([t for _, _, t in group])) for a, b in zip(*_runs(flags))]
-            return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], names=["doc_id", "start", "end"])
+            docs, starts, texts = zip(*group)
+            text, a, b = repeated_runs(list(texts))
+            start = np.array(starts)[text]
+            return pa.record_batch({"doc_id": np.array(docs)[text], "start": start + a, "end": start + b + WINDOW - 1})
 
         for batch in batches:
             for key, *row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "start", "text"))):
-                if key != anchor and group:
+                if key != anchor and size > GROUP_BYTES:
                     yield spans()
-                    group = []
+                    group, size = [], 0
                 anchor = key
                 group.append(row)
+                size += len(row[-1])
         if group:
             yield spans()
 
