@@ -32,8 +32,6 @@ WINDOW, GRAM = 100, 32
 GRAMS = WINDOW - GRAM + 1
 CODES = mix(np.arange(9_000, 9_256, dtype=np.uint64))
 PIECE_BYTES = 1 << 20
-# Regions of several anchors are compared at once, up to about so many bytes.
-GROUP_BYTES = 1 << 20
 
 
 def _hashes(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice, back: np.ndarray) -> np.ndarray:
@@ -98,24 +96,25 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def repeated_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_runs(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of 100-byte windows that also start earlier, in a text before or further up in
     the same one: the text's number, the first window and the one after the last.
 
     Only stretches of windows whose hash occurs twice can repeat. Equal stretches are told
     apart from their first copy at once; a suffix array of the others decides the rest."""
-    sizes = np.array([len(t) + 1 for t in texts])
-    ends = np.cumsum(sizes)
-    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16)
-    data[ends - 1] = -1
-    n = len(data)
-    repeated = np.zeros(n, bool)
-    windows = np.flatnonzero(np.repeat(ends - 1, sizes) - np.arange(n) >= WINDOW)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    starts, ends, n = offsets[:-1] - offsets[0], offsets[1:] - offsets[0], len(data)
+    inside = np.repeat(ends, ends - starts) - np.arange(n) >= WINDOW
+    windows = np.flatnonzero(inside)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[data] * powers(BASE, n), dtype=np.uint64)))
     hashes = _hashes(sums, windows, windows + WINDOW, powers(pow(BASE, -1, 1 << 64), n)[windows])
-    _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    likely = np.zeros(n, bool)
-    likely[windows[times[kind] > 1]] = True
+    ordered = np.sort(hashes)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    # A text ends in windows that are too short, so no stretch runs on into the next text.
+    repeated, likely = np.zeros(n, bool), np.zeros(n, bool)
+    if len(twice):
+        likely[windows] = twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes
 
     stretches: dict[bytes, np.ndarray] = {}
     for a, b in zip(*_runs(likely)):
@@ -123,10 +122,10 @@ def repeated_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         if content in stretches:
             repeated[a:b] = True
         else:
-            stretches[content] = np.append(np.arange(a, b + WINDOW - 1), ends[-1] - 1)
+            stretches[content] = np.append(np.arange(a, b + WINDOW - 1), -1)
     if stretches:
         place = np.concatenate(list(stretches.values()))
-        joined = data[place]
+        joined = np.where(place < 0, -1, data[place].astype(np.int16))
         stops = np.repeat(np.flatnonzero(joined < 0), [len(s) for s in stretches.values()])
         order = np.array(suffix_array(joined.tolist()))
         order = order[stops[order] - order >= WINDOW]
@@ -139,8 +138,7 @@ def repeated_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         repeated[np.minimum.reduceat(place[order], np.flatnonzero(~same))] = False
     start, end = _runs(repeated)
     text = np.searchsorted(ends, start, "right")
-    first = (ends - sizes)[text]
-    return text, start - first, end - first
+    return text, start - starts[text], end - starts[text]
 
 
 def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame:
@@ -207,24 +205,25 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame
         "anchor", "doc_id", "start", F.expr("substring(text, int(start) + 1, int(length))").alias("text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, group, size = None, [], 0
+        held: list[pa.RecordBatch] = []
 
-        def spans() -> pa.RecordBatch:
-            docs, starts, texts = zip(*group)
-            text, a, b = repeated_runs(list(texts))
-            start = np.array(starts)[text]
-            return pa.record_batch({"doc_id": np.array(docs)[text], "start": start + a, "end": start + b + WINDOW - 1})
+        def spans(rows: pa.RecordBatch) -> pa.RecordBatch:
+            text, a, b = repeated_runs(rows["text"])
+            start = rows["start"].to_numpy()[text]
+            return pa.record_batch({"doc_id": rows["doc_id"].to_numpy()[text], "start": start + a, "end": start + b + WINDOW - 1})
 
         for batch in batches:
-            for key, *row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "start", "text"))):
-                if key != anchor and size > GROUP_BYTES:
-                    yield spans()
-                    group, size = [], 0
-                anchor = key
-                group.append(row)
-                size += len(row[-1])
-        if group:
-            yield spans()
+            if not len(batch):
+                continue
+            held.append(batch.set_column(3, "text", batch["text"].cast(pa.large_binary())))
+            if held[0]["anchor"][0] != batch["anchor"][-1]:
+                rows = pa.concat_batches(held)
+                anchors = rows["anchor"].to_numpy()
+                last = int(np.searchsorted(anchors, anchors[-1]))
+                yield spans(rows.slice(0, last))
+                held = [rows.slice(last)]
+        if held:
+            yield spans(pa.concat_batches(held))
 
     edge = (cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
             .mapInArrow(compare, "doc_id long, start long, end long"))
