@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.plans import loads, quality, scorecards, seasons
+from crease.plans import form, loads, quality, scorecards, seasons
 from crease.plans.model import StarSchema, regular_innings
 from crease.sources.feed import read_feed, read_table
 from crease.sources.store import TableStore
@@ -229,6 +229,23 @@ def bowler_phase_economy(spark, source_dir):
     return seasons.bowler_phase_economy(s.raw, s.players)
 
 
+def season_net_run_rate(spark, source_dir):
+    """Net run rate per team and competition season."""
+    return form.season_net_run_rate(_raw(spark, source_dir))
+
+
+def batter_form(spark, source_dir):
+    """Every batter's figures over the ten matches before each match."""
+    s = _schema(spark, source_dir)
+    return form.batter_form(s.raw, s.players)
+
+
+def player_run_values(spark, source_dir):
+    """Runs gained by batters and saved by bowlers against the average first innings."""
+    s = _schema(spark, source_dir)
+    return form.player_run_values(s.raw, s.players)
+
+
 def dismissal_kinds_by_season(spark, source_dir):
     return seasons.dismissal_kinds_by_season(_raw(spark, source_dir))
 
