@@ -11,6 +11,9 @@ meet in one task:
   is looked at further; all later ones are repeats throughout.
 * The regions that are left are put together by anchor. A suffix array of what may repeat in
   them brings equal windows side by side, and all but the earliest of them are repeats.
+* An anchor at the edge of a passage that many documents share in different surroundings has
+  more regions than one task can hold. Their windows are dealt out by hash instead, each hash
+  with the first place where it occurs, and every later place is a repeat.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,19 +100,25 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
+def _windows(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, ...]:
+    """The bytes of all texts in one array, where each text starts and ends there, where each
+    100-byte window that lies in one text starts, and the hashes of these windows."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    starts, ends, n = offsets[:-1] - offsets[0], offsets[1:] - offsets[0], len(data)
+    windows = np.flatnonzero(np.repeat(ends, ends - starts) - np.arange(n) >= WINDOW)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[data] * powers(BASE, n), dtype=np.uint64)))
+    return data, starts, ends, windows, _hashes(sums, windows, windows + WINDOW, powers(pow(BASE, -1, 1 << 64), n)[windows])
+
+
 def repeated_runs(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of 100-byte windows that also start earlier, in a text before or further up in
     the same one: the text's number, the first window and the one after the last.
 
     Only stretches of windows whose hash occurs twice can repeat. Equal stretches are told
     apart from their first copy at once; a suffix array of the others decides the rest."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    starts, ends, n = offsets[:-1] - offsets[0], offsets[1:] - offsets[0], len(data)
-    inside = np.repeat(ends, ends - starts) - np.arange(n) >= WINDOW
-    windows = np.flatnonzero(inside)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(CODES[data] * powers(BASE, n), dtype=np.uint64)))
-    hashes = _hashes(sums, windows, windows + WINDOW, powers(pow(BASE, -1, 1 << 64), n)[windows])
+    data, starts, ends, windows, hashes = _windows(texts)
+    n = len(data)
     ordered = np.sort(hashes)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     # A text ends in windows that are too short, so no stretch runs on into the next text.
@@ -141,10 +151,83 @@ def repeated_runs(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, n
     return text, start - starts[text], end - starts[text]
 
 
-def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame:
+def first_places(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct hash, ascending, with its smallest (id, start) and the sum of its times."""
+    order = np.lexsort((starts, ids, hashes))
+    hashes = hashes[order]
+    new = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    return hashes[new], ids[order][new], starts[order][new], np.add.reduceat(times[order], new) if len(new) else times
+
+
+def repeated_windows(regions: DataFrame, shards: int) -> DataFrame:
+    """(doc_id, start, end): byte ranges of ``regions`` (doc_id, start, text) made of 100-byte
+    strings that also start earlier in one of them, told apart by 64-bit hashes. Each of the
+    ``shards`` holds an equal range of hashes, so no common string or passage fills a task."""
+    folder = Scratch(regions.sparkSession).folder("windows")
+    names = ("hashes", "ids", "starts")
+
+    def hashed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PIECE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(batch)]
+        for some in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+            _, starts, ends, windows, hashes = _windows(some["text"].cast(pa.large_binary()))
+            text = np.searchsorted(ends, windows, "right")
+            yield windows, hashes, some["doc_id"].to_numpy()[text], some["start"].to_numpy()[text] + windows - starts[text]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def send() -> pa.RecordBatch:
+            found = first_places(*(np.concatenate(x) for x in zip(*held)))
+            held.clear()
+            cuts = [0, *np.searchsorted(found[0], edges(shards)), len(found[0])]
+            return pa.RecordBatch.from_pylist([{"shard": s, "places": [x[a:b].tobytes() for x in found]}
+                                               for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], PLACES)
+
+        for batch in batches:
+            for _, *found in hashed(batch):
+                held.append((*found, np.ones(len(found[0]), np.int64)))
+                if sum(len(h[0]) for h in held) > 300_000:
+                    yield send()
+        if held:
+            yield send()
+
+    def keep(table: pa.Table) -> pa.Table:
+        parts = zip(*table["places"].to_pylist())
+        *found, times = first_places(*(np.frombuffer(b"".join(x), kind) for x, kind in zip(parts, ("<u8", "<i8", "<i8", "<i8"))))
+        return pa.table({"shard": table["shard"][:1], "files": [[write_array(folder, name, x[times > 1]) for name, x in zip(names, found)]]})
+
+    files = {r.shard: r.files for r in regions.mapInArrow(places, "shard long, places array<binary>").groupBy("shard")
+             .applyInArrow(keep, "shard long, files array<string>").collect()}
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for windows, hashes, ids, starts in hashed(batch):
+                shard, repeated = np.searchsorted(edges(shards), hashes, "right"), np.zeros(len(hashes), bool)
+                for s in np.unique(shard):
+                    known, first_id, first_start = (mapped(f, kind) for f, kind in zip(files[s], ("<u8", "<i8", "<i8")))
+                    own = np.flatnonzero(shard == s)
+                    if len(known):
+                        place = np.minimum(np.searchsorted(known, hashes[own]), len(known) - 1)
+                        after = (ids[own] > first_id[place]) | (ids[own] == first_id[place]) & (starts[own] > first_start[place])
+                        repeated[own] = (known[place] == hashes[own]) & after
+                # Windows of different texts never follow each other without a gap.
+                flags = np.zeros(windows[-1] + 1 if len(windows) else 0, bool)
+                flags[windows] = repeated
+                a, b = (np.searchsorted(windows, x) for x in (_runs(flags)[0], _runs(flags)[1] - 1))
+                yield pa.record_batch({"doc_id": ids[a], "start": starts[a], "end": starts[b] + WINDOW})
+
+    return regions.mapInArrow(later, "doc_id long, start long, end long")
+
+
+PLACES = pa.schema([("shard", pa.int64()), ("places", pa.list_(pa.binary()))])
+
+
+def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000, group_bytes: int = 250_000) -> DataFrame:
     """(doc_id, start, end): byte ranges of ``docs`` (doc_id, text) made of repeated
     100-byte strings. Ranges of a document may overlap; together they cover every such
-    string. doc_id must be unique; null texts count as empty."""
+    string. doc_id must be unique; null texts count as empty. Anchors whose different
+    regions have more than ``group_bytes`` of text are not compared in one task."""
     scratch = Scratch(docs.sparkSession)
     folder = scratch.folder("anchors")
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -197,12 +280,17 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("twice").alias("twice"), F.count("*").alias("n")))
     copies = held.join(first.where("n > 1").select("anchor", "content", "length", "first"), ["anchor", "content", "length"]).where(
         "struct(doc_id, start) > first").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
-    mixed = scratch.store(first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("again"))
-                          .where("kinds > 1 OR again > 0").select("anchor"))
+    mixed = scratch.store(first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("again"), F.sum("length").alias("size"))
+                          .where("kinds > 1 OR again > 0").select("anchor", "size", (F.col("size") > group_bytes).alias("large")))
+    large_bytes = mixed.where("large").agg(F.sum("size")).first()[0]
     cases = first.join(mixed, "anchor").groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("anchor", "first.start", "length")).alias("regions"))
+        F.collect_list(F.struct("anchor", "first.start", "length", "large")).alias("regions"))
     cut = docs.join(scratch.store(cases), "doc_id").select("doc_id", "text", F.inline("regions")).select(
-        "anchor", "doc_id", "start", F.expr("substring(text, int(start) + 1, int(length))").alias("text"))
+        "anchor", "doc_id", "start", F.expr("substring(text, int(start) + 1, int(length))").alias("text"), "large")
+    if large_bytes:
+        cut = scratch.store(cut)
+        large = cut.where("large").select("doc_id", "start", "text")
+        copies = copies.union(repeated_windows(large, -(-32 * large_bytes // shard_bytes)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -225,7 +313,7 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000) -> DataFrame
         if held:
             yield spans(pa.concat_batches(held))
 
-    edge = (cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    edge = (cut.where("NOT large").drop("large").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
             .mapInArrow(compare, "doc_id long, start long, end long"))
     return copies.union(edge)
 

@@ -1,7 +1,9 @@
 import random
 
+import pytest
+
 from crease.llm import repeated_text
-from crease.llm.repeated_text import drop_repeated_text, without_repeats
+from crease.llm.repeated_text import drop_repeated_text, repeated_spans, without_repeats
 
 
 def brute_force(texts):
@@ -44,6 +46,19 @@ def test_removes_what_brute_force_removes(spark, monkeypatch):
         assert r.text == (None if texts[r.doc_id] is None else want[r.doc_id][0].decode("utf-8", "ignore"))
 
 
+@pytest.mark.parametrize("group_bytes", [0, 5_000])
+def test_passage_shared_in_many_surroundings_is_compared_in_parts(spark, group_bytes):
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    texts = corpus() | {9000 + i: "".join(rng.choice("ab") for _ in range(150)) + passage + f"{i} " * 40 for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    gone = {i: set() for i in texts}
+    for r in repeated_spans(docs, shard_bytes=100_000, group_bytes=group_bytes).collect():
+        gone[r.doc_id].update(range(r.start, r.end))
+    kept = {i: bytes(b for at, b in enumerate((t or "").encode()) if at not in gone[i]) for i, t in texts.items()}
+    assert kept == {i: want[0] for i, want in brute_force(texts).items()}
+
+
 def test_long_texts_are_cut_without_losing_windows(monkeypatch):
     text = "".join(random.Random(1).choice("abcd") for _ in range(5000)).encode()
     whole = {w for f in repeated_text.regions([text]) for s, n in zip(f["start"], f["length"]) for w in range(s, s + n - 99)}
