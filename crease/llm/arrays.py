@@ -6,6 +6,7 @@ range. Shards add them up and write plain arrays into a shared folder.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -54,10 +55,15 @@ def blocks(kind: str, values: np.ndarray, counts: np.ndarray, shards: int) -> It
                    "counts": pa.compress(counts[a:b].astype("<i8").tobytes(), "zstd", asbytes=True)}
 
 
-def gather(rows: list[dict], kind: str) -> tuple[np.ndarray, np.ndarray]:
+def _numbers(data: bytes, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * math.prod(shape), "zstd", asbytes=True), "<i8").reshape(shape)
+
+
+def gather(rows: list[dict], kind: str, width: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of one kind added up. With a ``width``, each value has so many counts."""
     own = [r for r in rows if r["kind"] == kind]
     return add_up([np.zeros(0, np.uint64)] + [expand(r["values"], r["n"]) for r in own],
-                [np.zeros(0, np.int64)] + [np.frombuffer(pa.decompress(r["counts"], 8 * r["n"], "zstd", asbytes=True), "<i8") for r in own])
+                [np.zeros((0, *width), np.int64)] + [_numbers(r["counts"], (r["n"], *width)) for r in own])
 
 
 def write_array(folder: str, name: str, array: np.ndarray) -> str:

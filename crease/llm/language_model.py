@@ -1,11 +1,13 @@
 """A word bigram language model with interpolated modified Kneser-Ney smoothing.
 
-Counting runs in Spark. Tasks count the word pairs of their documents and send sorted,
-compressed arrays to the shard of the pair's first word; each shard adds them up and writes
-sorted hash arrays into the session's shared folder. Workers map those files into memory
-and look words and pairs up by binary search, so a model is never loaded or copied whole.
-
-Words are told apart by 64-bit hashes, and within pairs by their upper 32 bits. Texts are
+Counting runs in Spark. Tasks count the word pairs of their documents and send compressed
+arrays to the shard of the whole pair's hash, so that the pairs of a very common word are
+spread over all shards. Each shard adds them up and writes sorted hash arrays into the
+session's shared folder; what the pairs say about their first and second words is added up
+in a second step. Workers map those files into memory and look words and pairs up by binary
+search, so a model is never loaded or copied whole.
+
+Words and pairs are told apart by 64-bit hashes. Texts are
 lower-cased (A-Z) runs of non-space bytes, followed by one end token, which also stands
 before the first word.
 """
@@ -20,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.arrays import BLOCK, BLOCKS, HALF, blocks, edges, gather, mapped, write_array
-from crease.llm.hashing import mix, word_hashes
+from crease.llm.arrays import BLOCK, BLOCKS, blocks, edges, gather, mapped, write_array
+from crease.llm.hashing import PLACE, mix, word_hashes
 from crease.sources.scratch import Scratch
 
 END = mix(np.array([77], np.uint64))[0]
+NUMBER = "<i4"
 
 
 def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,7 +38,32 @@ def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def pairs_of(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return before >> HALF << HALF | tokens >> HALF
+    """A 64-bit hash of each pair of words."""
+    return mix(before * PLACE[0] + tokens * PLACE[1])
+
+
+def pair_blocks(before: np.ndarray, tokens: np.ndarray, shards: int) -> Iterator[dict]:
+    """The distinct pairs with their counts, cut by shard. Both words are sent in full."""
+    pairs, at, counts = np.unique(pairs_of(before, tokens), return_index=True, return_counts=True)
+    words = np.stack((before[at], tokens[at]))
+    cuts = [0, *np.searchsorted(pairs, edges(shards)), len(pairs)]
+    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            yield {"shard": shard, "kind": "pairs", "n": b - a, "values": pa.compress(words[:, a:b].tobytes(), "zstd", asbytes=True),
+                   "counts": pa.compress(counts[a:b].astype("<i8").tobytes(), "zstd", asbytes=True)}
+
+
+def gather_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs, ascending, with the first word, the second word and the count of each."""
+    own = [r for r in rows if r["kind"] == "pairs"]
+    unpack = lambda r, name, n: np.frombuffer(pa.decompress(r[name], 8 * n, "zstd", asbytes=True), "<u8")
+    words = np.concatenate([np.zeros((2, 0), np.uint64)] + [unpack(r, "values", 2 * r["n"]).reshape(2, -1) for r in own], axis=1)
+    counts = np.concatenate([np.zeros(0, np.int64)] + [unpack(r, "counts", r["n"]).astype(np.int64) for r in own])
+    pairs = pairs_of(*words)
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+    return pairs[first], *words[:, order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def discounts(n: list[int]) -> np.ndarray:
@@ -66,7 +94,7 @@ class Model:
         cuts = [0, *np.searchsorted(wanted, edges(self.shards)), len(wanted)]
         for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a and shard in self.files[table]:
-                keys, numbers = mapped(self.files[table][shard]), mapped(self.files[f"{table}_numbers"][shard], "<i4")
+                keys, numbers = mapped(self.files[table][shard]), mapped(self.files[f"{table}_numbers"][shard], NUMBER)
                 if len(keys):
                     at = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
                     found[a:b] = numbers.reshape(-1, width)[at] * (keys[at] == wanted[a:b])[:, None]
@@ -79,9 +107,8 @@ class Model:
         count = self.look_up("words", words, 1)[:, 0]
         starts = np.cumsum(counts) - counts
         base = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
-        word = words >> HALF << HALF
-        followed = self.look_up("contexts", word, 4)
-        kinds = self.look_up("endings", word, 1)[:, 0]
+        followed = self.look_up("contexts", words, 4)
+        kinds = self.look_up("endings", words, 1)[:, 0]
         low = (np.maximum(kinds - self.word_off[np.minimum(kinds, 3).astype(int)], 0) / max(1, self.pair_kinds)
                + self.word_rest / (self.words + 1))
         pairs, pair_back = np.unique(pairs_of(before, tokens), return_inverse=True)
@@ -95,6 +122,42 @@ class Model:
                 np.add.reduceat(base[back], starts), np.add.reduceat(np.log10(chance), starts))
 
 
+MERGED = pa.schema([*BLOCKS, ("file", pa.string()), ("totals", pa.list_(pa.int64()))])
+
+
+def _files(shard: int, folder: str, name: str, keys: np.ndarray, numbers: np.ndarray) -> list[dict]:
+    return [{"shard": shard, "kind": name, "file": write_array(folder, name, keys)},
+            {"shard": shard, "kind": f"{name}_numbers", "file": write_array(folder, name, numbers.astype(NUMBER))}]
+
+
+def merge(table: pa.Table, folder: str, shards: int) -> pa.Table:
+    """Store the words and pairs of a shard, and pass on what its pairs add to the counts of
+    their first words (all, and pairs seen once, twice and more) and of their second words."""
+    rows, shard = table.to_pylist(), table["shard"][0].as_py()
+    words, word_counts = gather(rows, "words")
+    pairs, before, after, pair_counts = gather_pairs(rows)
+    found = _files(shard, folder, "words", words, word_counts) + _files(shard, folder, "pairs", pairs, pair_counts)
+    found.append({"shard": shard, "kind": "totals", "totals": [int(word_counts.sum()), len(words), len(pairs),
+                                                                *(int((pair_counts == k).sum()) for k in (1, 2, 3, 4))]})
+    order = np.argsort(before, kind="stable")
+    before, counts = before[order], pair_counts[order]
+    first = np.flatnonzero(np.append(True, before[1:] != before[:-1])[:len(before)])
+    if len(first):
+        by_count = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        found += blocks("contexts", before[first], np.stack(by_count, axis=1), shards)
+    found += blocks("endings", *np.unique(after, return_counts=True), shards)
+    return pa.Table.from_pylist(found, MERGED)
+
+
+def end(table: pa.Table, folder: str) -> pa.Table:
+    """Add up and store what all pairs say about the first and second words of a shard."""
+    rows, shard = table.to_pylist(), table["shard"][0].as_py()
+    endings, kinds = gather(rows, "endings")
+    found = _files(shard, folder, "endings", endings, kinds) + _files(shard, folder, "contexts", *gather(rows, "contexts", (4,)))
+    found.append({"shard": shard, "kind": "ending_totals", "totals": [len(endings), *(int((kinds == k).sum()) for k in (1, 2, 3, 4))]})
+    return pa.Table.from_pylist(found, MERGED)
+
+
 def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_000_000) -> Model:
     """Count the words and word pairs of all whole texts of ``docs`` and store the model.
 
@@ -111,8 +174,7 @@ def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_
         def send() -> pa.RecordBatch:
             tokens, before = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            rows = [b for kind, x in (("words", tokens), ("pairs", pairs_of(before, tokens)))
-                    for b in blocks(kind, *np.unique(x, return_counts=True), shards)]
+            rows = [*blocks("words", *np.unique(tokens, return_counts=True), shards), *pair_blocks(before, tokens, shards)]
             return pa.RecordBatch.from_pylist(rows, BLOCKS)
 
         for batch in batches:
@@ -123,36 +185,11 @@ def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_
         if held:
             yield send()
 
-    def merge(table: pa.Table) -> pa.Table:
-        rows, shard = table.to_pylist(), table["shard"][0].as_py()
-        words, word_counts = gather(rows, "words")
-        pairs, pair_counts = gather(rows, "pairs")
-        first = np.flatnonzero(np.diff(pairs >> HALF, prepend=~pairs[:1] >> HALF))
-        by_count = [np.add.reduceat(x, first) for x in (
-            pair_counts, *((pair_counts == k).astype(np.int64) for k in (1, 2)), (pair_counts > 2).astype(np.int64))]
-        arrays = {"words": words, "words_numbers": word_counts.astype("<i4"), "pairs": pairs, "pairs_numbers": pair_counts.astype("<i4"),
-                  "contexts": pairs[first] >> HALF << HALF, "contexts_numbers": np.stack(by_count, axis=1).astype("<i4")}
-        endings, kinds = np.unique(pairs << HALF, return_counts=True)
-        found = [{"shard": shard, "kind": name, "file": write_array(folder, name, array)} for name, array in arrays.items()]
-        found.append({"shard": shard, "kind": "totals", "totals": [int(word_counts.sum()), len(words), len(pairs),
-                                                                    *(int((pair_counts == k).sum()) for k in (1, 2, 3, 4))]})
-        found += blocks("endings", endings, kinds, shards)
-        return pa.Table.from_pylist(found, MERGED)
-
-    def end(table: pa.Table) -> pa.Table:
-        rows, shard = table.to_pylist(), table["shard"][0].as_py()
-        endings, kinds = gather(rows, "endings")
-        off = [int((kinds == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.Table.from_pylist(
-            [{"shard": shard, "kind": "endings", "file": write_array(folder, "endings", endings)},
-             {"shard": shard, "kind": "endings_numbers", "file": write_array(folder, "endings", kinds.astype("<i4"))},
-             {"shard": shard, "kind": "ending_totals", "totals": [len(endings), *off]}], MERGED)
-
     merged = "shard long, kind string, n long, values binary, counts binary, file string, totals array<long>"
     counted = scratch.store(docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, BLOCK)
-                            .groupBy("shard").applyInArrow(merge, merged))
-    ended = scratch.store(counted.where("kind = 'endings'").groupBy("shard").applyInArrow(end, merged))
-    rows = counted.where("kind <> 'endings'").union(ended).select("shard", "kind", "file", "totals").collect()
+                            .groupBy("shard").applyInArrow(lambda table: merge(table, folder, shards), merged))
+    ended = scratch.store(counted.where("n IS NOT NULL").groupBy("shard").applyInArrow(lambda table: end(table, folder), merged))
+    rows = counted.where("n IS NULL").union(ended).select("shard", "kind", "file", "totals").collect()
     files: dict[str, dict[int, str]] = {f"{t}{n}": {} for t in ("words", "pairs", "contexts", "endings") for n in ("", "_numbers")}
     for r in rows:
         if r.file:
@@ -167,9 +204,6 @@ def train(docs: DataFrame, shard_tokens: int = 4_000_000, chunk_tokens: int = 3_
     return model
 
 
-MERGED = pa.schema([*BLOCKS, ("file", pa.string()), ("totals", pa.list_(pa.int64()))])
-
-
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with a struct column ``scored``: n_tokens, n_known, base_score (unigram with
     0.5 added to each count) and score, both log10 probabilities of the whole text."""

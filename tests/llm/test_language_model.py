@@ -5,7 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from crease.llm.language_model import discounts, score_texts, train
+from crease.llm.arrays import mapped
+from crease.llm.hashing import word_hashes
+from crease.llm.language_model import discounts, pairs_of, score_texts, train
 
 
 def brute_force(train_texts, texts):
@@ -48,6 +50,14 @@ def test_scores_match_the_formulas(spark):
         assert got[i] == pytest.approx(want)
 
 
+def test_pairs_of_a_common_word_are_spread(spark):
+    docs = spark.createDataFrame([(" ".join(f"the w{j}" for j in range(i, i + 50)),) for i in range(0, 2_000, 50)], "text string")
+    model = train(docs, shard_tokens=500)
+    after_the = pairs_of(word_hashes([b"the"])[0], word_hashes([f"w{j}".encode() for j in range(2_000)])[0])
+    held = [np.isin(after_the, mapped(f)).sum() for f in model.files["pairs"].values()]
+    assert sum(held) == 2_000 and max(held) < 2 * 2_000 / model.shards
+
+
 def test_untrained_model(spark):
     docs = spark.createDataFrame([(1, "a b")], "id long, text string")
     got = score_texts(docs, train(docs.limit(0))).first().scored
