@@ -27,7 +27,6 @@ from crease.llm.hashing import PLACE, mix, word_hashes
 from crease.sources.scratch import Scratch
 
 END = mix(np.array([77], np.uint64))[0]
-NUMBER = "<i4"
 
 
 def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,8 +48,10 @@ def pair_blocks(before: np.ndarray, tokens: np.ndarray, shards: int) -> Iterator
     cuts = [0, *np.searchsorted(pairs, edges(shards)), len(pairs)]
     for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
-            yield {"shard": shard, "kind": "pairs", "n": b - a, "values": pa.compress(words[:, a:b].tobytes(), "zstd", asbytes=True),
-                   "counts": pa.compress(counts[a:b].astype("<i8").tobytes(), "zstd", asbytes=True)}
+            # Equal first words side by side compress well.
+            order = a + np.argsort(words[0, a:b], kind="stable")
+            yield {"shard": shard, "kind": "pairs", "n": b - a, "values": pa.compress(words[:, order].tobytes(), "zstd", asbytes=True),
+                   "counts": pa.compress(counts[order].astype("<i8").tobytes(), "zstd", asbytes=True)}
 
 
 def gather_pairs(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,8 +95,9 @@ class Model:
         cuts = [0, *np.searchsorted(wanted, edges(self.shards)), len(wanted)]
         for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a and shard in self.files[table]:
-                keys, numbers = mapped(self.files[table][shard]), mapped(self.files[f"{table}_numbers"][shard], NUMBER)
+                keys, numbers = mapped(self.files[table][shard]), mapped(self.files[f"{table}_numbers"][shard], "u1")
                 if len(keys):
+                    numbers = numbers.view(f"<u{len(numbers) // (len(keys) * width)}")
                     at = np.minimum(np.searchsorted(keys, wanted[a:b]), len(keys) - 1)
                     found[a:b] = numbers.reshape(-1, width)[at] * (keys[at] == wanted[a:b])[:, None]
         return found
@@ -126,8 +128,9 @@ MERGED = pa.schema([*BLOCKS, ("file", pa.string()), ("totals", pa.list_(pa.int64
 
 
 def _files(shard: int, folder: str, name: str, keys: np.ndarray, numbers: np.ndarray) -> list[dict]:
+    """Store counts in as few bytes each, up to eight, as the largest of the shard needs."""
     return [{"shard": shard, "kind": name, "file": write_array(folder, name, keys)},
-            {"shard": shard, "kind": f"{name}_numbers", "file": write_array(folder, name, numbers.astype(NUMBER))}]
+            {"shard": shard, "kind": f"{name}_numbers", "file": write_array(folder, name, numbers.astype(np.min_scalar_type(numbers.max(initial=0))))}]
 
 
 def merge(table: pa.Table, folder: str, shards: int) -> pa.Table:

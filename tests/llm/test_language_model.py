@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from crease.llm.arrays import mapped
+from crease.llm.arrays import BLOCKS, blocks, mapped
 from crease.llm.hashing import word_hashes
-from crease.llm.language_model import discounts, pairs_of, score_texts, train
+from crease.llm.language_model import Model, discounts, end, merge, pair_blocks, pairs_of, score_texts, train
 
 
 def brute_force(train_texts, texts):
@@ -58,6 +60,19 @@ def test_pairs_of_a_common_word_are_spread(spark):
     assert sum(held) == 2_000 and max(held) < 2 * 2_000 / model.shards
 
 
+def test_counts_beyond_32_bits(tmp_path):
+    word, many = word_hashes([b"the"])[0], 3_000_000_000
+    pair = next(pair_blocks(word, word, 1)) | {"counts": pa.compress(np.array([many]).tobytes(), "zstd", asbytes=True)}
+    merged = merge(pa.Table.from_pylist([*blocks("words", word, np.array([many]), 1), pair], BLOCKS), str(tmp_path), 1)
+    rows = merged.to_pylist()
+    rows += end(merged.filter(pc.is_valid(merged["n"])), str(tmp_path)).to_pylist()
+    model = Model(1, {r["kind"]: {0: r["file"]} for r in rows if r["file"]}, tokens=many, words=1, pair_kinds=1)
+    assert model.look_up("words", word, 1).tolist() == model.look_up("pairs", pairs_of(word, word), 1).tolist() == [[many]]
+    assert model.look_up("contexts", word, 4).tolist() == [[many, 0, 0, 1]]
+    _, known, base, score = model.score([b"the the"])
+    assert known.tolist() == [2] and np.isfinite([base, score]).all()
+
+
 def test_untrained_model(spark):
     docs = spark.createDataFrame([(1, "a b")], "id long, text string")
     got = score_texts(docs, train(docs.limit(0))).first().scored
