@@ -33,6 +33,17 @@ class Scratch:
         self._paths[id(stored)] = path
         return stored
 
+    def store_bucketed(self, df: DataFrame, column: str, buckets: int) -> DataFrame:
+        """As ``store``, with rows dealt into ``buckets`` by a hash of ``column``: a later join
+        or grouping on it, over as many partitions, reads them without another shuffle. The
+        catalog knows the table only until it is read back."""
+        name = f"scratch_{uuid.uuid4().hex}"
+        (df.write.option("compression", "zstd").option("path", self.folder("table"))
+         .bucketBy(buckets, column).sortBy(column).saveAsTable(name))
+        stored = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return stored
+
     def drop(self, stored: DataFrame) -> None:
         """Delete a table that ``store`` of this object wrote and nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(stored)))
