@@ -9,8 +9,8 @@ chunks in order. Corpora repeat their chunks, so the work is split in three:
    and answers every list with ids.
 3. The answers return to their block, where the numbers pick ids in order of position.
 
-Nothing but compressed lists is shuffled, a chunk found in every document travels once per
-block, and a task holds one block or one hash range at a time.
+Only compressed lists of distinct chunks are shuffled, so a chunk found in every document
+travels once per block. A task holds one block or one hash range at a time.
 """
 
 from __future__ import annotations
@@ -79,14 +79,14 @@ def _number_chunks(batches: Iterator[pa.RecordBatch], cut: Cut, shards: int, blo
             distinct = coded.dictionary
             shard = np.fromiter(map(crc32, distinct.cast(pa.binary()).to_pylist()), np.int64, len(distinct)) % shards
             order = np.argsort(shard, kind="stable")
+            at = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(order))
             number = np.empty(len(order), np.uint32)
-            number[order] = np.arange(len(order), dtype=np.uint32)
+            number[order] = (np.arange(len(order)) - np.repeat(at[:-1], np.diff(at))) * shards + shard[order]
             kept = batch.slice(start, stop - start).select(batch.schema.names[:-1])
             own = pack(n=counts, **{f"c{i}": c for i, c in enumerate(kept.columns)})
             codes = planes(number[coded.indices.to_numpy()])
             rows = [(block, OWN, len(own).to_bytes(8, "little") + own + codes)]
-            at = np.flatnonzero(np.diff(shard[order], prepend=-1))
-            for a, b in zip(at, [*at[1:], len(order)]):
+            for a, b in zip(at, at[1:]):
                 rows.append((block, int(shard[order[a]]), pack(chunk=distinct.take(pa.array(order[a:b])))))
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED)], schema=PACKED)
             block += 1
@@ -104,24 +104,28 @@ def _segment_shard(table: pa.Table, segment: Segment) -> pa.Table:
     return pa.table([table["block"], table["shard"], pa.array(answers, pa.binary())], PACKED)
 
 
-def _pick(own: bytes, answers: list[bytes], names: list[str], step: int = 1_000) -> Iterator[pa.RecordBatch]:
+def _pick(own: bytes, answers: list[dict], shards: int, names: list[str], step: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The documents of a block with their ids, from its answers in order of shard."""
     width = int.from_bytes(own[:8], "little")
     kept = unpack(own[8:8 + width])
     n = kept["n"].to_numpy()
     codes = from_planes(own[8 + width:], int(n.sum()))
-    ids = pa.concat_arrays([unpack(a)["ids"] for a in answers] or [pa.array([], pa.list_(pa.uint32()))])
+    lists = [unpack(a["data"])["ids"] for a in answers]
+    ids = pa.concat_arrays(lists or [pa.array([], pa.list_(pa.uint32()))])
+    first = np.zeros(shards, np.int64)
+    first[[a["shard"] for a in answers]] = np.cumsum([0, *map(len, lists)])[:-1]
     ends = np.concatenate(([0], np.cumsum(n)))
     for a in range(0, len(n), step):
         b = min(a + step, len(n))
-        picked = ids.take(pa.array(codes[ends[a]:ends[b]]))
+        some = codes[ends[a]:ends[b]]
+        picked = ids.take(pa.array(first[some % shards] + some // shards))
         starts = picked.offsets.to_numpy()[ends[a:b + 1] - ends[a]]
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), picked.values.cast(pa.int32()))
-        yield pa.record_batch([*(c.slice(a, b - a) for c in kept.columns[1:]), lists], names)
+        found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), picked.values.cast(pa.int32()))
+        yield pa.record_batch([*(c.slice(a, b - a) for c in kept.columns[1:]), found], names)
 
 
 def encode_chunks(docs: DataFrame, keep: list[str], text: str, cut: Cut, segment: Segment,
-                  block_bytes: int = 1 << 25, shard_bytes: int = 1 << 24) -> DataFrame:
+                  block_bytes: int = 1 << 24, shard_bytes: int = 1 << 24) -> DataFrame:
     """The columns ``keep`` of every document and ``ids``, the token ids of its whole text.
 
     ``cut`` turns an array of texts into all their chunks in order and the number of chunks
@@ -131,16 +135,18 @@ def encode_chunks(docs: DataFrame, keep: list[str], text: str, cut: Cut, segment
     chosen = docs.select(*keep, F.col(text).cast("string").alias("\0text"))
     size = chosen.agg(F.sum(F.octet_length("\0text"))).first()[0] or 0
     shards = max(1, -(-size // shard_bytes))
-    coded = scratch.store(chosen.mapInArrow(
-        lambda batches: _number_chunks(batches, cut, shards, block_bytes), PACKED_SQL))
+    coded = scratch.store_bucketed(chosen.mapInArrow(
+        lambda batches: _number_chunks(batches, cut, shards, block_bytes), PACKED_SQL), "block", shards)
     answers = (coded.where(F.col("shard") != OWN).repartition(shards, "shard").groupBy("shard")
                .applyInArrow(lambda table: _segment_shard(table, segment), PACKED_SQL))
+    by_block = (answers.repartition(shards, "block").groupBy("block")
+                .agg(F.sort_array(F.collect_list(F.struct("shard", "data"))).alias("answers")))
     result = chosen.drop("\0text").withColumn("ids", F.lit(None).cast("array<int>")).schema
 
-    def join(own: pa.Table, found: pa.Table) -> pa.Table:
-        found = found.sort_by("shard")["data"].to_pylist()
-        return pa.Table.from_batches([b for o in own["data"].to_pylist() for b in _pick(o, found, result.names)])
-
-    return (coded.where(F.col("shard") == OWN).repartition(shards, "block").groupBy("block")
-            .cogroup(answers.repartition(shards, "block").groupBy("block")).applyInArrow(join, result))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, found in zip(batch["data"], batch["answers"]):
+                yield from _pick(own.as_py(), found.as_py() or [], shards, result.names)
 
+    return (coded.where(F.col("shard") == OWN).join(by_block, "block", "left")
+            .select("data", "answers").mapInArrow(join, result))
