@@ -15,6 +15,7 @@ travels once per block. A task holds one block or one hash range at a time.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -35,19 +36,6 @@ PACKED_SQL = "block long, shard long, data binary"
 OWN = -1
 
 
-def pack(**columns) -> bytes:
-    """Columns of equal length as one compressed Arrow message."""
-    batch = pa.record_batch(columns)
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return out.getvalue().to_pybytes()
-
-
-def unpack(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
-
-
 def planes(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, all their lowest bytes first: that compresses far better."""
     return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
@@ -58,6 +46,33 @@ def from_planes(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(split.T).view("<u4").reshape(n)
 
 
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))).astype(np.int32)
+
+
+def pack_strings(strings: pa.Array) -> bytes:
+    """A compressed list of strings; sorted ones take the least room."""
+    lengths = pc.binary_length(strings).to_numpy()
+    joined = "".join(strings.to_pylist()).encode()
+    return pickle.dumps((len(strings), planes(lengths), len(joined), pa.compress(joined, "zstd", asbytes=True)))
+
+
+def unpack_strings(data: bytes) -> pa.Array:
+    n, lengths, size, joined = pickle.loads(data)
+    return pa.StringArray.from_buffers(n, pa.py_buffer(_offsets(from_planes(lengths, n))), pa.decompress(joined, size, "zstd"))
+
+
+def pack_lists(lists: pa.ListArray) -> bytes:
+    """A compressed list of lists of ids."""
+    ids = lists.flatten().to_numpy()
+    return pickle.dumps((len(lists), planes(lists.value_lengths().to_numpy()), len(ids), planes(ids)))
+
+
+def unpack_lists(data: bytes) -> pa.ListArray:
+    n, lengths, size, ids = pickle.loads(data)
+    return pa.ListArray.from_arrays(pa.array(_offsets(from_planes(lengths, n))), pa.array(from_planes(ids, size)))
+
+
 def _slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     """Runs of texts of about ``most_bytes``; a longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -72,45 +87,42 @@ def _slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
 def _number_chunks(batches: Iterator[pa.RecordBatch], cut: Cut, shards: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        texts = pc.fill_null(batch.column(batch.num_columns - 1), "")
+        texts = batch.column(batch.num_columns - 1)
         for start, stop in _slices(texts, block_bytes):
-            chunks, counts = cut(texts[start:stop])
+            chunks, counts = cut(pc.fill_null(texts[start:stop], ""))
             coded = chunks.dictionary_encode()
-            distinct = coded.dictionary
+            by_text = pc.sort_indices(coded.dictionary).to_numpy()
+            distinct = coded.dictionary.take(pa.array(by_text))
             shard = np.fromiter(map(crc32, distinct.cast(pa.binary()).to_pylist()), np.int64, len(distinct)) % shards
             order = np.argsort(shard, kind="stable")
             at = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(order))
             number = np.empty(len(order), np.uint32)
-            number[order] = (np.arange(len(order)) - np.repeat(at[:-1], np.diff(at))) * shards + shard[order]
-            kept = batch.slice(start, stop - start).select(batch.schema.names[:-1])
-            own = pack(n=counts, **{f"c{i}": c for i, c in enumerate(kept.columns)})
-            codes = planes(number[coded.indices.to_numpy()])
-            rows = [(block, OWN, len(own).to_bytes(8, "little") + own + codes)]
+            number[by_text[order]] = (np.arange(len(order)) - np.repeat(at[:-1], np.diff(at))) * shards + shard[order]
+            kept = [c.take(pa.array(np.arange(start, stop))) for c in batch.columns[:-1]]
+            own = pickle.dumps((kept, counts, planes(number[coded.indices.to_numpy()])))
+            rows = [(block, OWN, own)]
             for a, b in zip(at, at[1:]):
-                rows.append((block, int(shard[order[a]]), pack(chunk=distinct.take(pa.array(order[a:b])))))
+                rows.append((block, int(shard[order[a]]), pack_strings(distinct.take(pa.array(order[a:b])))))
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED)], schema=PACKED)
             block += 1
 
 
 def _segment_shard(table: pa.Table, segment: Segment) -> pa.Table:
-    lists = [unpack(d)["chunk"] for d in table["data"].to_pylist()]
+    lists = [unpack_strings(d) for d in table["data"].to_pylist()]
     coded = pa.concat_arrays(lists).dictionary_encode()
-    found = segment(coded.dictionary.to_pylist())
-    ids = pa.array(found, pa.list_(pa.uint32()))
+    ids = pa.array(segment(coded.dictionary.to_pylist()), pa.list_(pa.uint32()))
     answers, at = [], 0
     for chunks in lists:
-        answers.append(pack(ids=ids.take(coded.indices[at:at + len(chunks)])))
+        answers.append(pack_lists(ids.take(coded.indices[at:at + len(chunks)])))
         at += len(chunks)
     return pa.table([table["block"], table["shard"], pa.array(answers, pa.binary())], PACKED)
 
 
 def _pick(own: bytes, answers: list[dict], shards: int, names: list[str], step: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The documents of a block with their ids, from its answers in order of shard."""
-    width = int.from_bytes(own[:8], "little")
-    kept = unpack(own[8:8 + width])
-    n = kept["n"].to_numpy()
-    codes = from_planes(own[8 + width:], int(n.sum()))
-    lists = [unpack(a["data"])["ids"] for a in answers]
+    kept, n, codes = pickle.loads(own)
+    codes = from_planes(codes, int(n.sum()))
+    lists = [unpack_lists(a["data"]) for a in answers]
     ids = pa.concat_arrays(lists or [pa.array([], pa.list_(pa.uint32()))])
     first = np.zeros(shards, np.int64)
     first[[a["shard"] for a in answers]] = np.cumsum([0, *map(len, lists)])[:-1]
@@ -121,11 +133,11 @@ def _pick(own: bytes, answers: list[dict], shards: int, names: list[str], step:
         picked = ids.take(pa.array(first[some % shards] + some // shards))
         starts = picked.offsets.to_numpy()[ends[a:b + 1] - ends[a]]
         found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), picked.values.cast(pa.int32()))
-        yield pa.record_batch([*(c.slice(a, b - a) for c in kept.columns[1:]), found], names)
+        yield pa.record_batch([*(c.slice(a, b - a) for c in kept), found], names)
 
 
 def encode_chunks(docs: DataFrame, keep: list[str], text: str, cut: Cut, segment: Segment,
-                  block_bytes: int = 1 << 24, shard_bytes: int = 1 << 24) -> DataFrame:
+                  block_bytes: int = 1 << 23, shard_bytes: int = 1 << 24) -> DataFrame:
     """The columns ``keep`` of every document and ``ids``, the token ids of its whole text.
 
     ``cut`` turns an array of texts into all their chunks in order and the number of chunks
