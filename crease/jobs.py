@@ -10,10 +10,14 @@ store under the session's checkpoint folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crease.operators.profile import profile_columns
 from crease.plans import form, loads, quality, scorecards, seasons
 from crease.plans.model import StarSchema, regular_innings
+from crease.plans.team_sheets import resolve_match_names
 from crease.sources.feed import read_feed, read_table
+from crease.sources.keyed import KeyedTable
 from crease.sources.store import TableStore
 
 FEED = "ball_by_ball"
@@ -137,6 +141,24 @@ def full_refresh_load(spark, source_dir):
     return loads.refresh_fact(store, _both(spark, source_dir))
 
 
+def fact_correction_load(spark, source_dir):
+    """The delivery fact after its first load and the next batch, corrections included: one
+    current row per delivery."""
+    table = KeyedTable(spark, TableStore.fresh(spark).path("current_deliveries"), group="match_id")
+    first = _raw(spark, source_dir)
+    loads.correct_fact(table, first, first)
+    return loads.correct_fact(table, read_feed(spark, source_dir, UPDATE), _both(spark, source_dir))
+
+
+def incremental_performance_load(spark, source_dir):
+    """The performance table of the regular innings after its first load and the next batch,
+    which replaces the matches it touches."""
+    table = KeyedTable(spark, TableStore.fresh(spark).path("current_performance"), group="match_id")
+    first = _raw(spark, source_dir)
+    loads.refresh_performance(table, first, first)
+    return loads.refresh_performance(table, read_feed(spark, source_dir, UPDATE), _both(spark, source_dir))
+
+
 # Scorecards ----------------------------------------------------------------------------
 
 def innings_totals(spark, source_dir):
@@ -370,6 +392,18 @@ def load_monitoring(spark, source_dir):
     return quality.load_monitoring(_both(spark, source_dir))
 
 
+def match_name_resolution(spark, source_dir):
+    """Every name printed in a match, with the player ID its own team sheets give it."""
+    return resolve_match_names(_raw(spark, source_dir))
+
+
+def feed_column_profile(spark, source_dir):
+    """Missing, blank and distinct values of every column of both feed tables, as given."""
+    profiles = [profile_columns(read_table(spark, source_dir, name)).select(F.lit(name).alias("table_name"), "*")
+                for name in (FEED, UPDATE)]
+    return profiles[0].unionByName(profiles[1])
+
+
 # Streams -------------------------------------------------------------------------------
 
 def _stream_run(spark, source_dir, view):

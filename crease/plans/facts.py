@@ -111,12 +111,13 @@ def _fact_columns(with_ids: dict) -> list:
     return [derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS]
 
 
-def fct_deliveries(stg: DataFrame, players: DataFrame) -> DataFrame:
-    """One fact row per staged row, repeats kept, with one resolved ID per role."""
+def fct_deliveries(stg: DataFrame, players: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact row per staged row, repeats kept, with one resolved ID per role. ``keep``
+    names staged columns to carry along."""
     names = match_name_map(stg, name_index(players), "player_id")
     joined = stg.join(names, "match_id", "left")
     ids = {out: F.try_element_at(F.col("names"), F.col(src)) for src, out in PLAYER_ROLES}
-    return joined.select(_fact_columns(ids))
+    return joined.select(*_fact_columns(ids), *keep)
 
 
 def fct_deliveries_literal(stg: DataFrame, players: DataFrame) -> DataFrame:

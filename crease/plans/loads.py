@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
-from crease.plans.facts import delivery_key
-from crease.plans.model import StarSchema
+from crease.operators.versions import one_version_per_key
+from crease.plans.facts import delivery_key, fct_deliveries
+from crease.plans.model import StarSchema, regular_innings
+from crease.plans.scorecards import DELIVERY_KEY
+from crease.sources.feed import stage_deliveries
+from crease.sources.keyed import KeyedTable
 from crease.sources.store import TableStore
 
 # Tables a build writes, in build order, with their key for kept tables.
@@ -40,7 +43,7 @@ def build_all(store: TableStore, raw: DataFrame) -> DataFrame:
     store.append_new("dim_events", schema.events, KEPT["dim_events"])
     for name, attribute in _ATTRIBUTE.items():
         getattr(schema, attribute)
-    store.append_new("fct_deliveries", unseen_deliveries(store, schema).fact, KEPT["fct_deliveries"])
+    store.append("fct_deliveries", unseen_deliveries(store, schema).fact)
     schema.__dict__["fact"] = store.read("fct_deliveries")
     store.replace("player_match_performance", schema.performance)
     return row_counts(store)
@@ -79,7 +82,7 @@ def build_twice(store: TableStore, first: DataFrame, second: DataFrame) -> DataF
 def load_fact(store: TableStore, raw: DataFrame) -> DataFrame:
     """Insert-only load of the delivery fact: dimensions and player IDs come from the
     whole source given, and only rows whose delivery key is not stored are appended."""
-    return store.append_new("fct_deliveries", unseen_deliveries(store, StarSchema(raw)).fact, "delivery_key")
+    return store.append("fct_deliveries", unseen_deliveries(store, StarSchema(raw)).fact)
 
 
 def load_events(store: TableStore, raw: DataFrame) -> DataFrame:
@@ -96,5 +99,26 @@ def refresh_fact(store: TableStore, raw: DataFrame) -> DataFrame:
 def stage_fact_load(store: TableStore, raw: DataFrame) -> str:
     """The first half of ``load_fact``: write the new rows to a pending folder without
     publishing them. Used to show that a stopped load leaves no visible trace."""
-    fact = unseen_deliveries(store, StarSchema(raw)).fact
-    return store.stage("fct_deliveries", store.new_rows("fct_deliveries", fact, "delivery_key"))
+    return store.stage("fct_deliveries", unseen_deliveries(store, StarSchema(raw)).fact)
+
+
+def correct_fact(table: KeyedTable, batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Bring a stored delivery fact up to date: new deliveries of ``batch`` are inserted, and
+    stored ones replaced where the batch holds a version loaded later. Player IDs come from
+    all rows of ``known``. Each delivery has one row, with the time it was loaded; running
+    the same batch again changes nothing. ``table`` is grouped by match_id, which a
+    delivery's versions share."""
+    staged = stage_deliveries(batch, keep=("loaded_at",))
+    fact = fct_deliveries(staged, StarSchema(known).players, keep=("loaded_at",))
+    return table.upsert(one_version_per_key(fact, ["delivery_key"], "loaded_at"), "delivery_key", "loaded_at")
+
+
+def refresh_performance(table: KeyedTable, batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Bring a stored player-match performance table up to date: every match that ``batch``
+    touches is worked out again from the current version of its deliveries in ``known``,
+    and replaces the stored rows of that match. Other matches keep every value."""
+    touched = batch.select("match_id").distinct()
+    schema = StarSchema(known)
+    rows = known.where(regular_innings()).join(touched, "match_id", "left_semi")
+    schema.__dict__["fact_source"] = stage_deliveries(one_version_per_key(rows, DELIVERY_KEY, "loaded_at"))
+    return table.replace_groups(touched, schema.performance)

@@ -100,10 +100,10 @@ _STAGE_ORDER = (
 )
 
 
-def stage_deliveries(raw: DataFrame) -> DataFrame:
+def stage_deliveries(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staging view: 115 columns, renamed, with ``match_date`` parsed strictly from
     ``dates_1`` and the powerplay and umpire's-call flags defaulted to false. No rows
-    are filtered or de-duplicated."""
+    are filtered or de-duplicated. ``keep`` names raw columns to carry along."""
     derived = {
         "match_date": iso_date("dates_1"),
         "is_powerplay": F.coalesce(F.col("powerplay"), F.lit(False)),
@@ -115,4 +115,4 @@ def stage_deliveries(raw: DataFrame) -> DataFrame:
             cols.append(derived[name].alias(name))
         else:
             cols.append(F.col(name).alias(STAGE_RENAMES.get(name, name)))
-    return raw.select(cols)
+    return raw.select(*cols, *keep)

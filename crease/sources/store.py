@@ -164,9 +164,12 @@ class TableStore:
 
     def append_new(self, name: str, batch: DataFrame, key: str) -> DataFrame:
         """Insert-only load: stage the unseen rows, publish them, return the table."""
-        pending = self.stage(name, self.new_rows(name, batch, key))
-        self.publish(name, pending)
-        return self.read(name, batch.schema)
+        return self.append(name, self.new_rows(name, batch, key))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage and publish rows known to be new, and return the table."""
+        self.publish(name, self.stage(name, rows))
+        return self.read(name, rows.schema)
 
     def refresh(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a kept table's content with ``rows`` in one atomic publish."""

@@ -7,8 +7,12 @@ from collections import Counter
 from pyspark import InheritableThread
 
 from crease import jobs
+from crease.operators.versions import one_version_per_key
 from crease.plans import loads
+from crease.plans.model import StarSchema, regular_innings
+from crease.plans.scorecards import DELIVERY_KEY
 from crease.sources.feed import read_feed
+from crease.sources.keyed import KeyedTable
 from crease.sources.store import TableStore
 
 
@@ -77,3 +81,18 @@ def test_second_build_adds_to_the_same_store(spark, sf001):
     assert counts["fct_deliveries"][1] == jobs.incremental_fact_load(spark, sf001).count()
     again = {r.table_name: r.row_count for r in jobs.full_build(spark, sf001, store).collect()}
     assert again["fct_deliveries"] == counts["fct_deliveries"][1] and again["dim_events"] == counts["dim_events"][1]
+
+
+def test_performance_load_replaces_only_touched_matches(spark, sf001):
+    first, both = _feeds(spark, sf001)
+    batch = read_feed(spark, sf001, "ball_by_ball_update")
+    table = KeyedTable(spark, TableStore.fresh(spark).path("performance"), group="match_id")
+    before = _rows(loads.refresh_performance(table, first, first))
+    after = _rows(loads.refresh_performance(table, batch, both))
+    touched = {r.match_id for r in batch.select("match_id").distinct().collect()}
+    assert {r for r in before if r[0] not in touched} == {r for r in after if r[0] not in touched}
+    whole = StarSchema(one_version_per_key(both, DELIVERY_KEY, "loaded_at"), fact_filter=regular_innings()).performance
+    runs = {(r.match_id, r.player_id): r.total_runs for r in whole.collect() if r.match_id in touched}
+    player, total = whole.columns.index("player_id"), whole.columns.index("total_runs")
+    assert {(r[0], r[player]): r[total] for r in after if r[0] in touched} == runs
+    assert _rows(loads.refresh_performance(table, batch, both)) == after

@@ -13,7 +13,8 @@ SQL = oracle_sql()
 # share a load time either may be kept, so they are compared only on data without such
 # ties.
 TIE_SENSITIVE = {"fall_of_wickets", "over_progression", "chase_required_rate", "incomplete_chases",
-                 "batting_partnership_records", "season_net_run_rate", "player_run_values"}
+                 "batting_partnership_records", "season_net_run_rate", "player_run_values",
+                 "fact_correction_load"}
 
 
 def duck_rows(source_dir, sql):
