@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.cricket import is_bowler_wicket
 from crease.functions.numbers import overs_notation, ratio_half_up
+from crease.plans.facts import batting_and_bowling_team, sums_by_player
 
 
 def player_names(players: DataFrame) -> DataFrame:
@@ -29,42 +30,63 @@ def match_date_variants(matches: DataFrame) -> DataFrame:
     return matches.groupBy("match_id", "match_date_key").agg(F.count(F.lit(1)).alias("variants"))
 
 
+TOTAL_KEYS = ["match_id", "side", "team_id", "player_id"]
+
+
+def _both_sides(deliveries: DataFrame, batter: str, bowler: str, out: F.Column, keep: list[str]) -> DataFrame:
+    """A batting and a bowling row of every delivery, with who was out, if anyone."""
+    side = [F.struct(F.lit("bat").alias("side"), F.col("batting_team_id").alias("team_id"), F.col(batter).alias("player")),
+            F.struct(F.lit("bowl").alias("side"), F.col("bowling_team_id").alias("team_id"), F.col(bowler).alias("player"))]
+    return deliveries.select("match_id", *keep, F.when(F.col("wicket_kind").isNotNull(), out).alias("out"),
+                             F.inline(F.array(*side)))
+
+
+def _sums() -> dict[str, F.Column]:
+    """Additive figures of both sides."""
+    total = F.col("runs_total")
+    return {
+        "balls": F.count(F.lit(1)),
+        "bat_runs": F.sum("runs_batter"),
+        "bat_n4": F.count_if(F.col("runs_batter") == 4),
+        "bat_n6": F.count_if(F.col("runs_batter") == 6),
+        "runs": F.sum(total),
+        "wkts": F.count_if(F.col("wicket_kind").isNotNull() & is_bowler_wicket("wicket_kind")),
+        "dots": F.count_if(total == 0),
+        "n4": F.count_if(total == 4),
+        "n6": F.count_if(total == 6),
+        "wd": F.sum("extras_wides"),
+        "nb": F.sum("extras_noballs"),
+    }
+
+
+MEASURES = ["runs_batter", "runs_total", "wicket_kind", "extras_wides", "extras_noballs"]
+
+
+def _with_dismissal(sums: DataFrame) -> DataFrame:
+    """Sums per player and player out, added up per player."""
+    return sums.filter(F.col("player_id").isNotNull()).groupBy(*TOTAL_KEYS).agg(
+        *[F.sum(name).alias(name) for name in _sums()],
+        F.max(F.when(F.col("out_id") == F.col("player_id"), 1).otherwise(0)).alias("is_out"))
+
+
 def player_match_totals(fact: DataFrame) -> DataFrame:
-    """Per (match, side, team, player) totals for both sides of every delivery, in one
-    pass: each delivery yields a batting row (batting team, batter) and a bowling row
-    (bowling team, bowler), and one partial-then-final aggregate computes the figures
-    of both. Batting and bowling are filters of this one aggregate, so a plan that
-    needs both (the performance table) scans and shuffles the fact once and reuses the
-    exchange."""
-    side = [
-        F.struct(F.lit("bat").alias("side"), F.col("batting_team_id").alias("team_id"),
-                 F.col("batter_id").alias("player_id")),
-        F.struct(F.lit("bowl").alias("side"), F.col("bowling_team_id").alias("team_id"),
-                 F.col("bowler_id").alias("player_id")),
-    ]
-    d = fact.select("match_id", "runs_batter", "runs_total", "is_wicket", "wicket_kind",
-                    "wicket_player_out_id", "extras_wides", "extras_noballs", F.inline(F.array(*side)))
-    d = d.filter(F.col("player_id").isNotNull())
-    return d.groupBy("match_id", "side", "team_id", "player_id").agg(
-        F.count(F.lit(1)).alias("balls"),
-        F.sum("runs_batter").alias("bat_runs"),
-        F.count_if(F.col("runs_batter") == 4).alias("bat_n4"),
-        F.count_if(F.col("runs_batter") == 6).alias("bat_n6"),
-        F.max(F.when(F.col("is_wicket") & (F.col("wicket_player_out_id") == F.col("player_id")), 1)
-              .otherwise(0)).alias("is_out"),
-        F.sum("runs_total").alias("runs"),
-        F.count_if(F.col("is_wicket") & is_bowler_wicket("wicket_kind")).alias("wkts"),
-        F.count_if(F.col("runs_total") == 0).alias("dots"),
-        F.count_if(F.col("runs_total") == 4).alias("n4"),
-        F.count_if(F.col("runs_total") == 6).alias("n6"),
-        F.sum("extras_wides").alias("wd"),
-        F.sum("extras_noballs").alias("nb"),
-    )
+    """Per (match, side, team, player) totals of both sides of every delivery of the fact."""
+    rows = _both_sides(fact, "batter_id", "bowler_id", F.col("wicket_player_out_id"), MEASURES)
+    keys = ["match_id", "side", "team_id", F.col("player").alias("player_id"), F.col("out").alias("out_id")]
+    return _with_dismissal(rows.groupBy(*keys).agg(*[total.alias(name) for name, total in _sums().items()]))
+
+
+def player_match_totals_by_name(stg: DataFrame, players: DataFrame) -> DataFrame:
+    """The same totals from staged rows, with names resolved after the deliveries are added
+    up, so that the fact need not be built for them."""
+    teams = stg.withColumns(dict(zip(("batting_team_id", "bowling_team_id"), batting_and_bowling_team())))
+    rows = _both_sides(teams, "batter", "bowler", F.col("wicket_player_out"), MEASURES)
+    return _with_dismissal(sums_by_player(rows, players, ["match_id", "side", "team_id"],
+                                          {"player": "player_id", "out": "out_id"}, _sums()))
 
 
-def batting_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame,
-                     totals: DataFrame | None = None) -> DataFrame:
-    totals = player_match_totals(fact) if totals is None else totals
+def batting_by_match(totals: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Batting figures per player, team and match from the shared totals."""
     per_player = totals.filter(F.col("side") == "bat").select(
         "match_id", F.col("team_id").alias("batting_team_id"), F.col("player_id").alias("batter_id"),
         F.col("bat_runs").alias("runs"), "balls", F.col("bat_n4").alias("n4"),
@@ -94,9 +116,8 @@ def batting_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame,
         "sixes", "is_out", "strike_rate", "scored_hundred", "scored_fifty")
 
 
-def bowling_by_match(fact: DataFrame, matches: DataFrame, players: DataFrame,
-                     totals: DataFrame | None = None) -> DataFrame:
-    totals = player_match_totals(fact) if totals is None else totals
+def bowling_by_match(totals: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Bowling figures per player, team and match from the shared totals."""
     per_player = totals.filter(F.col("side") == "bowl").select(
         "match_id", F.col("team_id").alias("bowling_team_id"), F.col("player_id").alias("bowler_id"),
         "balls", "runs", "wkts", "dots", "n4", "n6", "wd", "nb")

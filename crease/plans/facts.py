@@ -84,20 +84,31 @@ def match_name_map(stg: DataFrame, index: DataFrame, value: str,
             .agg(F.map_from_entries(F.collect_list(F.struct("name", value))).alias("names")))
 
 
-def with_player_ids(df: DataFrame, players: DataFrame, roles: dict[str, str]) -> DataFrame:
-    """Add resolved player IDs to any delivery-level DataFrame with a ``match_id`` and
-    printed-name columns; ``roles`` maps name columns to the ID columns to add. Names
-    resolve as in the fact, through one join on ``match_id``."""
-    names = match_name_map(df, name_index(players), "player_id", list(roles))
-    joined = df.join(names, "match_id", "left")
-    ids = [F.try_element_at(F.col("names"), F.col(src)).alias(dst) for src, dst in roles.items()]
-    return joined.select(*[F.col(c) for c in df.columns], *ids)
+def sums_by_player(rows: DataFrame, players: DataFrame, keys: list[str], roles: dict[str, str],
+                   sums: dict[str, F.Column]) -> DataFrame:
+    """Sum delivery-level figures per ``keys`` and resolved player ID. ``roles`` maps columns
+    of printed names to ID columns, and ``sums`` names additive aggregates.
+
+    Deliveries are added up by printed name first, which each task does for its own rows.
+    Names then resolve as in the fact, on the small result, and spellings of one player are
+    added together. A match, ground or player with a large part of all rows is no burden."""
+    printed = rows.groupBy(*keys, *roles).agg(*[total.alias(name) for name, total in sums.items()])
+    index = name_index(players)
+    for name, player in roles.items():
+        ids = index.select(F.col("player_name").alias(name), F.col("player_id").alias(player))
+        printed = printed.join(ids, name, "left")
+    return printed.groupBy(*keys, *roles.values()).agg(*[F.sum(name).alias(name) for name in sums])
+
+
+def batting_and_bowling_team() -> tuple[F.Column, F.Column]:
+    """Team keys of the two sides: team_1 bats in innings 1 and team_2 in innings 2."""
+    innings = F.col("innings")
+    return (F.when(innings == 1, team_id("team_1")).when(innings == 2, team_id("team_2")),
+            F.when(innings == 1, team_id("team_2")).when(innings == 2, team_id("team_1")))
 
 
 def _fact_columns(with_ids: dict) -> list:
-    innings = F.col("innings")
-    batting = F.when(innings == 1, team_id("team_1")).when(innings == 2, team_id("team_2"))
-    bowling = F.when(innings == 1, team_id("team_2")).when(innings == 2, team_id("team_1"))
+    batting, bowling = batting_and_bowling_team()
     derived = {
         "delivery_key": delivery_key(),
         "event_id": event_id(),

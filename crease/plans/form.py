@@ -9,7 +9,7 @@ from crease.functions.cricket import is_legal_ball
 from crease.functions.dates import iso_date
 from crease.functions.numbers import ratio_half_up
 from crease.operators.running import running_totals
-from crease.plans.facts import name_index, with_player_ids
+from crease.plans.facts import name_index, sums_by_player
 from crease.plans.scorecards import INNINGS_BALLS, latest_deliveries
 
 # A side with so many wickets down is all out and counts as having faced all its overs.
@@ -54,13 +54,13 @@ def batter_form(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Each batter's runs in a match and their figures over the ten matches before it.
     Matches without a valid date are left out, as their place in the order is unknown."""
     dates = raw.groupBy("match_id").agg(F.min(iso_date("dates_1")).alias("match_date")).filter("match_date IS NOT NULL")
-    d = with_player_ids(raw.filter(F.col("innings").isin(1, 2)).select(
-        "match_id", "batter", "runs_batter", "wicket_kind", "wicket_player_out"),
-        players, {"batter": "batter_id", "wicket_player_out": "out_id"})
-    out = F.col("wicket_kind").isNotNull() & (F.col("out_id") == F.col("batter_id"))
+    d = raw.filter(F.col("innings").isin(1, 2)).withColumn(
+        "out", F.when(F.col("wicket_kind").isNotNull(), F.col("wicket_player_out")))
+    d = sums_by_player(d, players, ["match_id"], {"batter": "batter_id", "out": "out_id"},
+                       {"runs": F.sum("runs_batter"), "balls": F.count(F.lit(1))})
     g = d.filter(F.col("batter_id").isNotNull()).groupBy("match_id", "batter_id").agg(
-        F.sum("runs_batter").alias("runs"), F.count(F.lit(1)).alias("balls"),
-        F.max(F.when(out, 1).otherwise(0)).alias("out"))
+        F.sum("runs").alias("runs"), F.sum("balls").alias("balls"),
+        F.max(F.when(F.col("out_id") == F.col("batter_id"), 1).otherwise(0)).alias("out"))
     before = Window.partitionBy("batter_id").orderBy("match_date", "match_id").rowsBetween(-FORM_MATCHES, -1)
     form = {name: F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"form_{name}")
             for name, c in (("runs", "runs"), ("balls", "balls"), ("outs", "out"))}

@@ -92,15 +92,19 @@ class StarSchema:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return aggregates.player_match_totals(self.fact)
+        """Stored once, as batting and bowling both read it. A fact that is already there is
+        added up; otherwise staged rows are, which takes no fact."""
+        built = self.__dict__.get("fact")
+        return self.materialize("player_match_totals", aggregates.player_match_totals_by_name(
+            self.fact_source, self.players) if built is None else aggregates.player_match_totals(built))
 
     @cached_property
     def batting(self) -> DataFrame:
-        return aggregates.batting_by_match(self.fact, self.matches, self.players, self.totals)
+        return aggregates.batting_by_match(self.totals, self.matches, self.players)
 
     @cached_property
     def bowling(self) -> DataFrame:
-        return aggregates.bowling_by_match(self.fact, self.matches, self.players, self.totals)
+        return aggregates.bowling_by_match(self.totals, self.matches, self.players)
 
     @cached_property
     def performance(self) -> DataFrame:

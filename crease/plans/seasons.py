@@ -16,7 +16,7 @@ from crease.functions.numbers import overs_notation, ratio_half_up
 from crease.operators.unpivot import unpivot_entities
 from crease.plans.aggregates import player_names
 from crease.plans.dimensions import OFFICIAL_SLOTS
-from crease.plans.facts import with_player_ids
+from crease.plans.facts import sums_by_player
 from crease.sources.feed import ROSTER_NAME_COLUMNS
 
 SEASON = ["event_name", "season"]
@@ -80,10 +80,8 @@ def bowling_career(bowling: DataFrame, players: DataFrame) -> DataFrame:
 
 def season_top_run_scorers(raw: DataFrame, players: DataFrame) -> DataFrame:
     """The ten best run scorers of each competition season; ties at the boundary kept."""
-    d = with_player_ids(raw.select("match_id", "event_name", "season", "batter", "runs_batter"),
-                        players, {"batter": "batter_id"})
-    g = (d.filter(F.col("batter_id").isNotNull()).groupBy(*SEASON, "batter_id")
-         .agg(F.sum("runs_batter").alias("runs"), F.count(F.lit(1)).alias("balls")))
+    g = sums_by_player(raw, players, SEASON, {"batter": "batter_id"},
+                       {"runs": F.sum("runs_batter"), "balls": F.count(F.lit(1))}).dropna(subset=["batter_id"])
     w = Window.partitionBy(*SEASON).orderBy(F.col("runs").desc())
     return (g.withColumn("rank", F.rank().over(w).cast("int"))
             .filter(F.col("rank") <= LEADERBOARD_PLACES))
@@ -91,10 +89,8 @@ def season_top_run_scorers(raw: DataFrame, players: DataFrame) -> DataFrame:
 
 def season_top_wicket_takers(raw: DataFrame, players: DataFrame) -> DataFrame:
     """The ten best wicket takers of each competition season (wickets, then fewer runs)."""
-    d = with_player_ids(raw.select("match_id", "event_name", "season", "bowler", "runs_total",
-                                   "wicket_kind"), players, {"bowler": "bowler_id"})
-    g = (d.filter(F.col("bowler_id").isNotNull()).groupBy(*SEASON, "bowler_id")
-         .agg(F.count_if(is_bowler_wicket()).alias("wickets"), F.sum("runs_total").alias("runs")))
+    g = sums_by_player(raw, players, SEASON, {"bowler": "bowler_id"},
+                       {"wickets": F.count_if(is_bowler_wicket()), "runs": F.sum("runs_total")}).dropna(subset=["bowler_id"])
     w = Window.partitionBy(*SEASON).orderBy(F.col("wickets").desc(), F.col("runs").asc())
     return (g.withColumn("rank", F.rank().over(w).cast("int"))
             .filter(F.col("rank") <= LEADERBOARD_PLACES))
@@ -163,18 +159,14 @@ def toss_impact(raw: DataFrame) -> DataFrame:
 
 def batter_vs_bowler(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Head-to-head record of every batter ID against every bowler ID."""
-    d = with_player_ids(
-        raw.select("match_id", "batter", "bowler", "wicket_player_out", "runs_batter", "wicket_kind"),
-        players, {"batter": "batter_id", "bowler": "bowler_id", "wicket_player_out": "out_id"})
-    d = d.filter(F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
     r = F.col("runs_batter")
-    return d.groupBy("batter_id", "bowler_id").agg(
-        F.count(F.lit(1)).alias("balls"),
-        F.sum("runs_batter").alias("runs"),
-        F.count_if(r == 0).alias("dots"),
-        F.count_if(r == 4).alias("fours"),
-        F.count_if(r == 6).alias("sixes"),
-        F.count_if((F.col("out_id") == F.col("batter_id")) & is_bowler_wicket()).alias("dismissals"))
+    d = raw.withColumn("out", F.when(is_bowler_wicket(), F.col("wicket_player_out")))
+    sums = {"balls": F.count(F.lit(1)), "runs": F.sum(r), "dots": F.count_if(r == 0),
+            "fours": F.count_if(r == 4), "sixes": F.count_if(r == 6)}
+    g = sums_by_player(d, players, [], {"batter": "batter_id", "bowler": "bowler_id", "out": "out_id"}, sums)
+    return g.dropna(subset=["batter_id", "bowler_id"]).groupBy("batter_id", "bowler_id").agg(
+        *[F.sum(name).alias(name) for name in sums],
+        F.sum(F.when(F.col("out_id") == F.col("batter_id"), F.col("balls")).otherwise(0)).alias("dismissals"))
 
 
 def phase_scoring(raw: DataFrame) -> DataFrame:
@@ -200,15 +192,10 @@ def venue_phase_scoring(raw: DataFrame) -> DataFrame:
 
 def bowler_phase_economy(raw: DataFrame, players: DataFrame) -> DataFrame:
     """Economy and wickets of each bowler ID per innings phase."""
-    d = with_player_ids(
-        raw.filter(F.col("innings").isin(1, 2))
-        .select("match_id", "bowler", "over_number", "runs_total", "wicket_kind"),
-        players, {"bowler": "bowler_id"})
-    g = (d.filter(F.col("bowler_id").isNotNull())
-         .groupBy("bowler_id", innings_phase().alias("phase")).agg(
-             F.count(F.lit(1)).alias("balls"),
-             F.sum("runs_total").alias("runs"),
-             F.count_if(is_bowler_wicket()).alias("wickets")))
+    d = raw.filter(F.col("innings").isin(1, 2)).withColumn("phase", innings_phase())
+    g = sums_by_player(d, players, ["phase"], {"bowler": "bowler_id"},
+                       {"balls": F.count(F.lit(1)), "runs": F.sum("runs_total"),
+                        "wickets": F.count_if(is_bowler_wicket())}).dropna(subset=["bowler_id"])
     return g.withColumn("economy", ratio_half_up("runs", "balls", scale=6))
 
 
