@@ -1,5 +1,5 @@
 """Models learned from the feed with Spark ML: the chance a chase succeeds, the final
-first-innings total, and team strength by season.
+first-innings total, and team strength over time.
 
 Features are built with DataFrame expressions (windows per innings, aggregates per
 match); fitting and scoring run as distributed Spark ML jobs. Matches are split by
@@ -13,7 +13,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -80,9 +80,8 @@ def chase_win_model(raw: DataFrame, model_path: str | None = None) -> DataFrame:
                          vector_to_array("probability")[1].alias("win_probability"))
 
 
-FIRST_INNINGS_FEATURES = ["runs_at_cut", "wickets_at_cut", "recent_runs"]
-# Overs (from 0) whose runs measure the scoring rate just before the cut.
-RECENT_OVERS = (6, 9)
+# Each further wicket costs more runs than the one before, hence the square.
+FIRST_INNINGS_FEATURES = ["runs_at_cut", "wickets_at_cut", "wickets_squared"]
 
 
 def first_innings_features(raw: DataFrame) -> DataFrame:
@@ -91,23 +90,23 @@ def first_innings_features(raw: DataFrame) -> DataFrame:
     g = d.groupBy("match_id").agg(
         F.sum(F.when(seen, F.col("runs_total"))).alias("runs_at_cut"),
         F.count_if(seen & F.col("wicket_kind").isNotNull()).alias("wickets_at_cut"),
-        F.sum(F.when(F.col("over_number").between(*RECENT_OVERS), F.col("runs_total"))).alias("recent_runs"),
         F.sum("runs_total").alias("total"),
         F.max("over_number").alias("last_over"))
     g = g.filter(F.col("last_over") >= FIRST_OVERS_SEEN).join(eligible_matches(raw), "match_id")
     return g.select("match_id", "is_test",
                     F.coalesce(F.col("runs_at_cut"), F.lit(0)).cast("double").alias("runs_at_cut"),
                     F.col("wickets_at_cut").cast("double").alias("wickets_at_cut"),
-                    F.coalesce(F.col("recent_runs"), F.lit(0)).cast("double").alias("recent_runs"),
+                    F.pow("wickets_at_cut", F.lit(2)).alias("wickets_squared"),
                     F.col("total").cast("double").alias("label"))
 
 
 def first_innings_total_model(raw: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Predicted first-innings total of each test match from its first ten overs."""
+    """Predicted first-innings total of each test match from its first ten overs. The loss
+    is linear for large errors, so a few collapses do not pull every prediction down."""
     feats = first_innings_features(raw)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FIRST_INNINGS_FEATURES, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
+        LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200),
     ])
     model = pipeline.fit(feats.filter(~F.col("is_test")))
     if model_path:
@@ -118,52 +117,42 @@ def first_innings_total_model(raw: DataFrame, model_path: str | None = None) ->
 
 # Elo-like points per unit of log-odds, so a 400-point gap means 10:1 odds.
 RATING_SCALE = 400.0 / math.log(10.0)
-
-
-def team_strength_ratings(raw: DataFrame, reg: float = 0.01) -> DataFrame:
-    """Bradley-Terry strength of each team in each season, from decided matches.
-
-    Every decided match gives two rows, one from each side (team, opponent, won); a
-    logistic regression on one-hot team and opponent indicators, fitted by Spark ML,
-    gives each (season, team) a log-odds strength. Ratings are centred per season and
-    put on an Elo-like scale. (season, team, matches, wins, rating)"""
-    m = (raw.select("match_id", "season", "team_1", "team_2", "winner")
-         .filter(F.col("team_1").isNotNull() & F.col("team_2").isNotNull()
-                 & (F.col("team_1") != F.col("team_2")) & F.col("winner").isNotNull())
-         .distinct())
-    season = F.coalesce(F.col("season"), F.lit(""))
-    sides = m.select("season", F.inline(F.array(
-        F.struct(F.col("team_1").alias("team"), F.col("team_2").alias("opp")),
-        F.struct(F.col("team_2").alias("team"), F.col("team_1").alias("opp")))), "winner")
-    sides = sides.select(
-        "season", "team",
-        F.concat_ws("|", season, F.col("team")).alias("team_key"),
-        F.concat_ws("|", season, F.col("opp")).alias("opp_key"),
-        (F.col("winner") == F.col("team")).cast("double").alias("label"))
-    indexer = StringIndexer(inputCol="team_key", outputCol="team_ix", handleInvalid="keep")
-    ix_model = indexer.fit(sides)
-    opp_ix = ix_model.copy().setInputCol("opp_key").setOutputCol("opp_ix")
-    encoder = OneHotEncoder(inputCols=["team_ix", "opp_ix"], outputCols=["team_vec", "opp_vec"],
-                            dropLast=False)
-    data = opp_ix.transform(ix_model.transform(sides))
-    data = encoder.fit(data).transform(data)
-    data = VectorAssembler(inputCols=["team_vec", "opp_vec"], outputCol="features").transform(data)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", fitIntercept=False,
-                            regParam=reg, maxIter=100).fit(data)
-    # One coefficient per (season, team) as a side and one as an opponent; the index
-    # keeps a slot for unseen keys, hence n + 1 per block. The vector is bounded by
-    # the number of teams times seasons, not by the number of matches.
-    coef = lr.coefficients.toArray()
-    n = len(ix_model.labels)
-    if lr.numFeatures != 2 * (n + 1):
-        raise ValueError(f"unexpected feature layout: {lr.numFeatures} for {n} teams")
-    spark = raw.sparkSession
-    strength = spark.createDataFrame(
-        [(label, float((coef[i] - coef[n + 1 + i]) / 2.0)) for i, label in enumerate(ix_model.labels)],
-        "team_key string, strength double")
-    record = sides.groupBy("season", "team", "team_key").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("label").cast("long").alias("wins"))
-    rated = record.join(strength, "team_key")
-    centre = F.avg("strength").over(Window.partitionBy("season"))
-    return rated.select("season", "team", "matches", "wins",
-                        ((F.col("strength") - centre) * RATING_SCALE).alias("rating"))
+# Days after which a result counts half.
+HALF_LIFE = 365
+# Wins and losses that every team starts with, so that few results give no extreme rating.
+STARTING_RESULTS = 2.0
+
+
+def team_strength_ratings(raw: DataFrame) -> DataFrame:
+    """Each team's strength after every day it played, from decided matches up to that day.
+
+    A team's record is the log-odds of its wins to its losses, where older results count
+    less. Its rating adds the average record that its opponents had before they met, so wins
+    over strong sides count for more. Later matches never change an earlier rating. Matches
+    without a date, a winner or two different teams do not count.
+    (team, match_date, matches, wins, rating); matches and wins so far"""
+    m = raw.groupBy("match_id").agg(F.min(iso_date("dates_1")).alias("match_date"),
+                                    *[F.min(c).alias(c) for c in ("team_1", "team_2", "winner")])
+    m = m.filter(F.col("match_date").isNotNull() & (F.col("team_1") != F.col("team_2"))
+                 & F.col("winner").isin(F.col("team_1"), F.col("team_2")))
+    sides = m.select("match_date", "winner", F.inline(F.array(
+        F.struct(F.col("team_1").alias("team"), F.col("team_2").alias("opponent")),
+        F.struct(F.col("team_2").alias("team"), F.col("team_1").alias("opponent")))))
+    # Weights grow by date instead of shrinking by age, so one running sum serves every day.
+    weight = F.pow(F.lit(2.0), F.datediff("match_date", F.lit("2000-01-01").cast("date")) / HALF_LIFE)
+    pairs = sides.groupBy("team", "opponent", "match_date").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(F.col("winner") == F.col("team")).alias("won"))
+    days = pairs.groupBy("team", "match_date").agg(F.sum("played").alias("played"), F.sum("won").alias("won"))
+    so_far = Window.partitionBy("team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
+    won = F.sum(F.col("won") * weight).over(so_far) / weight
+    lost = F.sum((F.col("played") - F.col("won")) * weight).over(so_far) / weight
+    records = days.select("team", "match_date", F.sum("played").over(so_far).alias("matches"),
+                          F.sum("won").over(so_far).alias("wins"),
+                          F.log((won + STARTING_RESULTS) / (lost + STARTING_RESULTS)).alias("record"))
+    before = records.select(F.col("team").alias("opponent"), "match_date", F.coalesce(
+        F.lag("record").over(Window.partitionBy("team").orderBy("match_date")), F.lit(0.0)).alias("met"))
+    schedule = pairs.join(before, ["opponent", "match_date"]).groupBy("team", "match_date").agg(
+        F.sum(F.col("met") * F.col("played")).alias("met"), F.sum("played").alias("played"))
+    faced = F.sum(F.col("met") * weight).over(so_far) / F.sum(F.col("played") * weight).over(so_far)
+    return records.join(schedule.select("team", "match_date", faced.alias("faced")), ["team", "match_date"]).select(
+        "team", "match_date", "matches", "wins", ((F.col("record") + F.col("faced")) * RATING_SCALE).alias("rating"))

@@ -123,14 +123,29 @@ def test_first_innings_model_beats_the_mean(spark, request, which):
     assert mae <= 0.8 * baseline
 
 
-def test_team_ratings_are_centred_and_ordered(spark, sf001):
-    pdf = jobs.team_strength_ratings(spark, sf001).toPandas()
-    assert (pdf.groupby("season")["rating"].mean().abs() < 1e-6).all()
-    for _, g in pdf.groupby("season"):
-        winners = g[g["wins"] == g["matches"]]
-        losers = g[g["wins"] == 0]
-        if len(winners) and len(losers):
-            assert winners["rating"].min() > losers["rating"].max()
+def test_later_matches_never_change_an_earlier_rating(spark, sf001):
+    from crease.plans.forecasts import team_strength_ratings
+    from crease.sources.feed import read_feed
+
+    feed = read_feed(spark, sf001)
+    whole = {(r.team, r.match_date): r for r in team_strength_ratings(feed).collect()}
+    early = {(r.team, r.match_date): r for r in team_strength_ratings(feed.where("dates_1 < '2018-01-01'")).collect()}
+    assert 0 < len(early) < len(whole)
+    for key, row in early.items():
+        assert row[2:4] == whole[key][2:4] and abs(row.rating - whole[key].rating) < 1e-6
+
+
+def test_wins_over_strong_teams_count_for_more(spark):
+    from crease.plans.forecasts import team_strength_ratings
+
+    # Made-up results: A beats B all year, then C beats A and D beats B.
+    rows = [(i, f"2020-01-{i:02d}", "A", "B", "A") for i in range(1, 13)]
+    rows += [(20, "2020-02-01", "C", "A", "C"), (21, "2020-02-01", "D", "B", "D"), (22, "2020-02-02", "C", "D", None)]
+    feed = spark.createDataFrame(rows * 2, "match_id long, dates_1 string, team_1 string, team_2 string, winner string")
+    last = {r.team: r for r in team_strength_ratings(feed).orderBy("match_date").collect()}
+    assert last["A"].rating > 0 > last["B"].rating
+    assert last["C"].rating > last["D"].rating
+    assert (last["A"].matches, last["A"].wins) == (13, 12)
 
 
 def test_regular_innings_mart_has_one_row_per_player_match_team(spark, sf001):
