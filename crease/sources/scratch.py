@@ -44,6 +44,11 @@ class Scratch:
         self.spark.sql(f"DROP TABLE {name}")
         return stored
 
+    def clear(self) -> None:
+        """Delete everything this object wrote, once nothing reads it any more."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        root.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(root, True)
+
     def drop(self, stored: DataFrame) -> None:
         """Delete a table that ``store`` of this object wrote and nothing reads any more."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(stored)))
