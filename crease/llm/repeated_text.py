@@ -35,7 +35,7 @@ from crease.sources.scratch import Scratch
 WINDOW, GRAM = 100, 32
 GRAMS = WINDOW - GRAM + 1
 CODES = mix(np.arange(9_000, 9_256, dtype=np.uint64))
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 def _hashes(sums: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice, back: np.ndarray) -> np.ndarray:
