@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.hashing import PLACE, mix
 from crease.sources.scratch import Scratch
 
 Cut = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 Segment = Callable[[list[str]], list]
+Form = Callable[[pa.ListArray], pa.Array]
 
 PACKED = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("data", pa.binary())])
 PACKED_SQL = "block long, shard long, data binary"
 OWN = -1
+BYTE_CODES = mix(np.arange(2_000, 2_256, dtype=np.uint64))
 
 
 def planes(numbers: np.ndarray) -> bytes:
@@ -50,10 +52,26 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))).astype(np.int32)
 
 
+def _bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each string ends among the bytes of all, from 0 on, and these bytes."""
+    ends = np.frombuffer(strings.buffers()[1], "<i4", len(strings) + 1, 4 * strings.offset)
+    data = np.frombuffer(strings.buffers()[2] or b"", np.uint8)
+    return ends - ends[0], data[ends[0]:ends[-1]]
+
+
+def _hashes(strings: pa.StringArray) -> np.ndarray:
+    """A hash of each string's bytes and their places."""
+    ends, data = _bytes(strings)
+    lengths = np.diff(ends)
+    place = np.arange(len(data)) - np.repeat(ends[:-1], lengths)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * PLACE[place % len(PLACE)], dtype=np.uint64)))
+    return mix(sums[ends[1:]] - sums[ends[:-1]])
+
+
 def pack_strings(strings: pa.Array) -> bytes:
     """A compressed list of strings; sorted ones take the least room."""
-    lengths = pc.binary_length(strings).to_numpy()
-    joined = "".join(strings.to_pylist()).encode()
+    ends, data = _bytes(strings)
+    lengths, joined = np.diff(ends), data.tobytes()
     return pickle.dumps((len(strings), planes(lengths), len(joined), pa.compress(joined, "zstd", asbytes=True)))
 
 
@@ -93,7 +111,7 @@ def _number_chunks(batches: Iterator[pa.RecordBatch], cut: Cut, shards: int, blo
             coded = chunks.dictionary_encode()
             by_text = pc.sort_indices(coded.dictionary).to_numpy()
             distinct = coded.dictionary.take(pa.array(by_text))
-            shard = np.fromiter(map(crc32, distinct.cast(pa.binary()).to_pylist()), np.int64, len(distinct)) % shards
+            shard = (_hashes(distinct) % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             at = np.append(np.flatnonzero(np.diff(shard[order], prepend=-1)), len(order))
             number = np.empty(len(order), np.uint32)
@@ -118,7 +136,11 @@ def _segment_shard(table: pa.Table, segment: Segment) -> pa.Table:
     return pa.table([table["block"], table["shard"], pa.array(answers, pa.binary())], PACKED)
 
 
-def _pick(own: bytes, answers: list[dict], shards: int, names: list[str], step: int = 1_000) -> Iterator[pa.RecordBatch]:
+def as_ids(lists: pa.ListArray) -> pa.Array:
+    return lists.cast(pa.list_(pa.int32()))
+
+
+def _pick(own: bytes, answers: list[dict], shards: int, form: Form, names: list[str], step: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The documents of a block with their ids, from its answers in order of shard."""
     kept, n, codes = pickle.loads(own)
     codes = from_planes(codes, int(n.sum()))
@@ -132,18 +154,20 @@ def _pick(own: bytes, answers: list[dict], shards: int, names: list[str], step:
         some = codes[ends[a]:ends[b]]
         picked = ids.take(pa.array(first[some % shards] + some // shards))
         starts = picked.offsets.to_numpy()[ends[a:b + 1] - ends[a]]
-        found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), picked.values.cast(pa.int32()))
-        yield pa.record_batch([*(c.slice(a, b - a) for c in kept), found], names)
+        found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), picked.values)
+        yield pa.record_batch([*(c.slice(a, b - a) for c in kept), form(found)], names)
 
 
 def encode_chunks(docs: DataFrame, keep: list[str], text: str, cut: Cut, segment: Segment,
+                  form: Form = as_ids, kind: str = "array<int>", scratch: Scratch | None = None,
                   block_bytes: int = 1 << 23, shard_bytes: int = 1 << 24) -> DataFrame:
     """The columns ``keep`` of every document and ``ids``, the token ids of its whole text.
 
     ``cut`` turns an array of texts into all their chunks in order and the number of chunks
-    per text; ``segment`` gives the ids of each of a list of distinct chunks. A null text
-    counts as empty. Rows are never merged: repeated documents come back as often as given."""
-    scratch = Scratch(docs.sparkSession)
+    per text; ``segment`` gives the ids of each of a list of distinct chunks. ``form`` turns
+    lists of ids into a column of the SQL type ``kind``. Whoever passes a ``scratch`` may
+    clear it once the result is stored. A null text counts as empty. Rows are never merged: repeated documents come back as often as given."""
+    scratch = scratch or Scratch(docs.sparkSession)
     chosen = docs.select(*keep, F.col(text).cast("string").alias("\0text"))
     size = chosen.agg(F.sum(F.octet_length("\0text"))).first()[0] or 0
     shards = max(1, -(-size // shard_bytes))
@@ -153,12 +177,12 @@ def encode_chunks(docs: DataFrame, keep: list[str], text: str, cut: Cut, segment
                .applyInArrow(lambda table: _segment_shard(table, segment), PACKED_SQL))
     by_block = (answers.repartition(shards, "block").groupBy("block")
                 .agg(F.sort_array(F.collect_list(F.struct("shard", "data"))).alias("answers")))
-    result = chosen.drop("\0text").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    result = chosen.drop("\0text").withColumn("ids", F.lit(None).cast(kind)).schema
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, found in zip(batch["data"], batch["answers"]):
-                yield from _pick(own.as_py(), found.as_py() or [], shards, result.names)
+                yield from _pick(own.as_py(), found.as_py() or [], shards, form, result.names)
 
     return (coded.where(F.col("shard") == OWN).join(by_block, "block", "left")
             .select("data", "answers").mapInArrow(join, result))

@@ -16,32 +16,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from crease.llm.tokens import WordEncoder
+from crease.llm.tokens import encode_words
 from crease.sources.scratch import Scratch
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-def tokenize(docs: DataFrame, definition: str, end_id: int, small: bool) -> DataFrame:
+def tokenize(docs: DataFrame, definition: str, end_id: int, small: bool, scratch: Scratch) -> DataFrame:
     """(doc_id, source, n, ids): whole texts as little-endian ids, each with ``end_id``."""
     kind = "<u2" if small else "<u4"
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.shared(definition)
-        for batch in batches:
-            for at in range(0, len(batch), 2_000):
-                rows = batch.slice(at, 2_000)
-                flat, n = encoder.encode(rows["text"])
-                ends = np.cumsum(n)
-                closed = np.insert(flat, ends, end_id).astype(kind).tobytes()
-                offsets = np.concatenate(([0], ends + np.arange(1, len(n) + 1))) * int(kind[2])
-                yield pa.record_batch({"doc_id": rows["doc_id"], "source": rows["source"], "n": n + 1,
-                                       "ids": [closed[a:b] for a, b in zip(offsets[:-1], offsets[1:])]})
+    def closed(lists: pa.ListArray) -> pa.Array:
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        ids = np.insert(lists.flatten().to_numpy(), ends, end_id).astype(kind)
+        offsets = np.concatenate(([0], ends + np.arange(1, len(lists) + 1))) * ids.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-            .mapInArrow(encode, "doc_id long, source string, n long, ids binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
+    return encode_words(texts, ["doc_id", "source"], definition, form=closed, kind="binary", scratch=scratch).select(
+        "doc_id", "source", F.expr(f"octet_length(ids) div {kind[2]}").alias("n"), "ids")
 
 
 def window_sizes(tokens: int, window: int) -> list[int]:
@@ -110,8 +106,10 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 2, window: in
     that runs out leaves its room to the others. Null texts count as empty, null sources
     are a source of their own, and repeated rows are packed once each."""
     scratch = Scratch(docs.sparkSession)
-    small = max(WordEncoder(definition).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
-    tokens = scratch.store(tokenize(docs, definition, end_id, small).withColumn("spot", F.rand(17)))
+    small = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16
+    words = Scratch(docs.sparkSession)
+    tokens = scratch.store(tokenize(docs, definition, end_id, small, words).withColumn("spot", F.rand(17)))
+    words.clear()
     totals = {r.source: r.n for r in tokens.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     weights = {s: float(n if targets is None else targets.get(s, 0)) for s, n in totals.items()}
     parts = max(1, -(-sum(totals.values()) // part_tokens))

@@ -1,8 +1,7 @@
-"""Token ids of whole texts under a public tokenizer, with every distinct word encoded once.
+"""Token ids of whole texts under a public tokenizer that works word by word.
 
 For tokenizers that drop white space and never join text across it, a text's ids are those
-of its words in order. Corpora repeat their words, so looking words up is several times
-faster than encoding texts.
+of its words in order, so every distinct word is encoded once for the whole corpus.
 """
 
 from __future__ import annotations
@@ -10,51 +9,27 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from crease.llm.chunks import encode_chunks
 
-class WordEncoder:
-    """Encodes batches of texts, remembering up to ``most_words`` words between them."""
-
-    _latest: dict[str, WordEncoder] = {}
-
-    def __init__(self, definition: str, most_words: int = 400_000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-
-    @classmethod
-    def shared(cls, definition: str) -> WordEncoder:
-        """The encoder of this Python worker, kept from task to task."""
-        if definition not in cls._latest:
-            cls._latest = {definition: cls(definition)}
-        return cls._latest[definition]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as unsigned 32-bit integers. A full stop or comma after an
-        ASCII letter or digit is a token of its own, so it is looked up apart."""
-        parts = [(w[:-1], w[-1]) if len(w) > 1 and w[-1] in ".," and w[-2].isascii() and w[-2].isalnum() else (w, "")
-                 for w in words]
-        if len(self.known) > self.most_words:
-            self.known = {}
-        new = list({p for pair in parts for p in pair if p not in self.known})
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.known[a] + self.known[b] for a, b in parts]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of all texts in order, and how many each text has (null: none)."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = pc.ascii_lower(words.flatten()).dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        lengths = np.array([len(i) // 4 for i in ids], np.int64)
-        word = coded.indices.to_numpy()
-        n = lengths[word]
-        ends = np.cumsum(n)
-        first = (np.cumsum(lengths) - lengths)[word]
-        picked = flat[np.repeat(first - (ends - n), n) + np.arange(int(n.sum()))]
-        last = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))
-        return picked, np.diff(np.concatenate(([0], ends))[last], prepend=0)
+
+def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, and how many each text has. Words keep their case:
+    a tokenizer may treat markers such as an end of text in capitals as ordinary text."""
+    found = pc.ascii_split_whitespace(texts)
+    return found.flatten(), found.value_lengths().to_numpy(zero_copy_only=False)
+
+
+def encode_words(docs: DataFrame, keep: list[str], definition: str, text: str = "text", **options) -> DataFrame:
+    """The columns ``keep`` and ``ids``, the whole text's ids under the tokenizer that the
+    JSON ``definition`` describes, without special tokens. See ``encode_chunks``."""
+
+    def segment(chunks: list[str]) -> list[list[int]]:
+        tokenizer, found = Tokenizer.from_str(definition), []
+        for at in range(0, len(chunks), 20_000):
+            found += [e.ids for e in tokenizer.encode_batch_fast(chunks[at:at + 20_000], add_special_tokens=False)]
+        return found
+
+    return encode_chunks(docs, keep, text, words, segment, **options)

@@ -2,14 +2,13 @@ import os
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from crease.llm.packing import fill_windows, pack_documents, window_sizes
-from crease.llm.tokens import WordEncoder
+from crease.llm.tokens import encode_words
 
-ODD = [None, "", " \n ", "It's the end... ok., A1, don't", "Éá ſ ΑΣ. x y,", "<|endoftext|> a", "日本,語. (a).", "İi ", "e ́x"]
+ODD = [None, "", " \n ", "It's the end... ok., A1, don't", "Éá ſ ΑΣ. x y,", "<|endoftext|> a", "<|ENDOFTEXT|> b<|StartOfText|>", "日本,語. (a).", "İi ", "e ́x"]
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +18,10 @@ def definition():
 
 def test_words_encode_as_whole_texts(spark, sf001, definition):
     texts = ODD + [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(300).collect()]
-    flat, n = WordEncoder(definition, most_words=1000).encode(pa.array(texts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r.id: r.ids for r in encode_words(docs, ["id"], definition, block_bytes=20_000).collect()}
     whole = Tokenizer.from_str(definition)
-    want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert n.tolist() == [len(w) for w in want]
-    assert flat.tolist() == [i for w in want for i in w]
+    assert got == {i: whole.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
 
 
 def test_windows_keep_target_proportions():
