@@ -9,9 +9,9 @@ index of 0.75, more distant pairs miss every chunk about twice in 100,000.
 
 Candidates are confirmed on the full shingle sets. Groups of many copies are never paired
 off: members are compared with leaders of their buckets first. Documents of one bucket that
-are in different groups after that are compared with each other, but only if three quarters
-of their shingles occur in other groups at all, without which they cannot have a link. This
-spares the many documents that share a passage and nothing else.
+are in different groups after that are compared with the groups that they share one of their
+rarest shingles with, without which they cannot have a link. This spares the many documents
+that share a passage and nothing else.
 """
 
 from __future__ import annotations
@@ -102,9 +102,13 @@ def _errors(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda differs: differs))
 
 
-def linkable(labelled: DataFrame, scratch: Scratch) -> DataFrame:
-    """The doc_id of those (doc_id, text, label) rows that may have a link to another
-    label: at least three quarters of their shingles occur under one."""
+def meeting_points(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """(key, doc_id, label): shingles by which those of the (doc_id, text, label) rows meet
+    that may have a link to another label.
+
+    Linked sets share at least three quarters of the shingles of each, so they share one of
+    the rarest quarter of each, plus one. A shingle that only one label has is rarer than all
+    others and cannot be shared; a document with more than a quarter of those has no link."""
 
     def run(batches):
         for batch in batches:
@@ -116,16 +120,19 @@ def linkable(labelled: DataFrame, scratch: Scratch) -> DataFrame:
                                        "n": np.repeat(n, n), "shingle": np.concatenate(sets).view(np.int64)})
 
     held = scratch.store(labelled.mapInArrow(run, "doc_id long, label long, n long, shingle long"))
-    common = scratch.store(held.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                           .where("low < high").select("shingle"))
-    return (held.join(common, "shingle").groupBy("doc_id", "n").agg(F.count("*").alias("shared"))
-            .where("100 * shared >= 75 * n").select("doc_id"))
+    common = scratch.store(held.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("held"))
+                           .where("low < high").select("shingle", "held"))
+    shared = held.join(common, "shingle").groupBy("doc_id", "label", "n").agg(
+        F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("shared"))
+    rarest = F.expr("slice(shared, 1, CAST(size(shared) - ceil(0.75 * n) + 1 AS INT))")
+    return (shared.where("100 * size(shared) >= 75 * n")
+            .select("doc_id", "label", F.explode(rarest).alias("found")).select(F.col("found.shingle").alias("key"), "doc_id", "label"))
 
 
 def links_between_groups(buckets: DataFrame, labels: DataFrame, texts: DataFrame, scratch: Scratch,
                          size: int = 128) -> DataFrame:
     """(label_a, label_b) for groups with a link between them, among the groups that meet
-    in a bucket (key, doc_id, label). The documents that the smaller group has there are
+    at a key (key, doc_id, label). The documents that the smaller group has there are
     compared with all of the larger one, block by block, so no pair becomes a row."""
     groups = scratch.store(labels.groupBy("label").agg(F.count("*").alias("n")))
     sized = buckets.join(groups, "label")
@@ -231,9 +238,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         labels = merge(labels, alike(fresh, texts))
         left = split_buckets(labels)
     if not left.isEmpty():
-        able = scratch.store(linkable(texts.join(left.select("doc_id", "label").distinct(), "doc_id"), scratch))
-        left = scratch.store(left.join(able, "doc_id").select("key", "doc_id", "label"))
-        labels = relabel(labels, scratch.store(links_between_groups(left, labels, texts, scratch)))
+        meeting = scratch.store(meeting_points(texts.join(left.select("doc_id", "label").distinct(), "doc_id"), scratch))
+        labels = relabel(labels, scratch.store(links_between_groups(meeting, labels, texts, scratch)))
     copies = same.join(labels.withColumnRenamed("doc_id", "a"), "a", "left").select(
         F.col("b").alias("doc_id"), F.coalesce("label", "a").alias("label"))
     named = scratch.store(copies.union(labels))
@@ -243,10 +249,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that come first in their group of near duplicates, whole. Of
-    rows that repeat a doc_id, one stays."""
-    once = docs.dropDuplicates(["doc_id"])
+    rows that repeat a doc_id, one stays. Rows without a doc_id all stay, uncompared."""
+    once = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     kept = near_duplicate_groups(once).where("doc_id = component_id").select("doc_id")
-    return once.join(Scratch(docs.sparkSession).store(kept), "doc_id", "left_semi").select(docs.columns)
+    first = once.join(Scratch(docs.sparkSession).store(kept), "doc_id", "left_semi").select(docs.columns)
+    return first.union(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

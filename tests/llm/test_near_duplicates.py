@@ -52,5 +52,24 @@ def test_groups_match_brute_force(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, c) in want.items() if i == c)
 
 
+def test_many_groups_around_one_passage(spark):
+    rng = random.Random(8)
+    word = lambda: "w" + str(rng.randrange(10**5))
+    passage, texts = [word() for _ in range(100)], {}
+    for _ in range(70):
+        own = [word() for _ in range(rng.randrange(8, 32))]
+        for _ in range(rng.randrange(1, 4)):
+            texts[rng.randrange(10**9)] = " ".join(passage + own[:len(own) - rng.randrange(3)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = brute_force(texts)
+    assert len({c for _, c in want.values()}) > 10
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()} == want
+
+
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b"), (2, "a b")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect()) == [0, 0, 1]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
