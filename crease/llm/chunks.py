@@ -35,6 +35,7 @@ Form = Callable[[pa.ListArray], pa.Array]
 PACKED = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("data", pa.binary())])
 PACKED_SQL = "block long, shard long, data binary"
 OWN = -1
+SOME = 20_000
 BYTE_CODES = mix(np.arange(2_000, 2_256, dtype=np.uint64))
 
 
@@ -123,16 +124,21 @@ def _number_chunks(batches: Iterator[pa.RecordBatch], cut: Cut, shards: int, blo
                 rows.append((block, int(shard[order[a]]), pack_strings(distinct.take(pa.array(order[a:b])))))
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED)], schema=PACKED)
             block += 1
+            del chunks, counts, coded, distinct, number, own, rows
+            pa.default_memory_pool().release_unused()
 
 
 def _segment_shard(table: pa.Table, segment: Segment) -> pa.Table:
     lists = [unpack_strings(d) for d in table["data"].to_pylist()]
     coded = pa.concat_arrays(lists).dictionary_encode()
-    ids = pa.array(segment(coded.dictionary.to_pylist()), pa.list_(pa.uint32()))
+    ids = pa.concat_arrays([pa.array(segment(coded.dictionary[at:at + SOME].to_pylist()), pa.list_(pa.uint32()))
+                            for at in range(0, len(coded.dictionary), SOME)])
     answers, at = [], 0
     for chunks in lists:
         answers.append(pack_lists(ids.take(coded.indices[at:at + len(chunks)])))
         at += len(chunks)
+    del ids, coded, lists
+    pa.default_memory_pool().release_unused()
     return pa.table([table["block"], table["shard"], pa.array(answers, pa.binary())], PACKED)
 
 
