@@ -48,9 +48,11 @@ def fingerprints(k: int = 256) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
         found = []
-        for at in range(0, len(texts), 1_000):
-            values, counts = shingles(*word_hashes(texts[at:at + 1_000].to_pylist()))
+        for at in range(0, len(texts), 500):
+            values, counts = shingles(*word_hashes(texts[at:at + 500].to_pylist()))
             found += [pack(smallest(v, k)) for v in split(values >> np.uint64(64 - 8 * BYTES), counts)]
+        # The workers of an executor share its memory.
+        pa.default_memory_pool().release_unused()
         return pa.array(found, pa.string())
 
     return lambda text: fingerprint(text.cast("binary"))
