@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.llm.arrays import BLOCK, BLOCKS, blocks, edges, gather, mapped, write_array
-from crease.llm.hashing import BASE, mix, powers
+from crease.llm.hashing import BASE, mix, powers, small_batches
 from crease.llm.suffix_array import suffix_array
 from crease.sources.scratch import Scratch
 
@@ -242,10 +242,10 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000, group_bytes:
             values, at = np.unique(anchors, return_inverse=True)
             return pa.RecordBatch.from_pylist(list(blocks("anchors", values, np.minimum(np.bincount(at, times), 2).astype(np.int64), shards)), BLOCKS)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for found in regions(batch["text"].to_pylist()):
                 held.append((found["anchor"].astype(np.uint64), 1 + found["twice"]))
-            if sum(len(a) for a, _ in held) > 1_000_000:
+            if sum(len(a) for a, _ in held) > 500_000:
                 yield send()
         if held:
             yield send()
@@ -267,7 +267,7 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000, group_bytes:
         return found
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch["doc_id"].to_numpy()
             for found in regions(batch["text"].to_pylist()):
                 some = shared(found["anchor"].astype(np.uint64))
