@@ -1,6 +1,6 @@
 """Batting and bowling figures per player and match.
 
-Both come from one aggregate of the fact per (match, side, team, player), then
+Both come from one aggregate of all deliveries per (match, side, team, player), then
 join the small aggregate to the match dimension. A match whose attributes vary between
 rows has several ``dim_matches`` rows, and every fact row counts once per matching row;
 grouping by the matched row's date key therefore multiplies each group's counts and
