@@ -34,3 +34,14 @@ def innings_phase(over="over_number") -> Column:
     return (F.when(o <= POWERPLAY_LAST_OVER, F.lit("powerplay"))
             .when(o <= MIDDLE_LAST_OVER, F.lit("middle"))
             .otherwise(F.lit("death")))
+
+
+def team_of_batter(batter="batter", clean=lambda name: name) -> Column:
+    """The team whose printed roster of the row lists the batter; NULL if both or neither do.
+    ``clean`` is applied to every name before they are compared."""
+    def listed(team: int) -> Column:
+        names = F.array(*[clean(F.col(f"team_{team}_player_{slot}")) for slot in range(1, 13)])
+        return F.coalesce(F.array_contains(names, clean(_as_col(batter))), F.lit(False))
+
+    first, second = listed(1), listed(2)
+    return F.when(first & ~second, F.col("team_1")).when(second & ~first, F.col("team_2"))

@@ -169,6 +169,11 @@ def match_summary(spark, source_dir):
     return scorecards.match_summary(_raw(spark, source_dir))
 
 
+def match_scorecards(spark, source_dir):
+    """Full scorecards of every innings."""
+    return scorecards.match_scorecards(_raw(spark, source_dir))
+
+
 def super_over_summary(spark, source_dir):
     return scorecards.super_over_summary(_raw(spark, source_dir))
 
@@ -268,6 +273,12 @@ def player_run_values(spark, source_dir):
     return form.player_run_values(s.raw, s.players)
 
 
+def opposition_adjusted_ratings(spark, source_dir):
+    """Runs per ball of batters and bowlers, allowing for the strength of those they faced."""
+    s = _schema(spark, source_dir)
+    return form.opposition_adjusted_ratings(s.raw, s.players)
+
+
 def dismissal_kinds_by_season(spark, source_dir):
     return seasons.dismissal_kinds_by_season(_raw(spark, source_dir))
 
@@ -388,6 +399,11 @@ def incomplete_chases(spark, source_dir):
     return quality.incomplete_chases(_raw(spark, source_dir))
 
 
+def result_reconciliation(spark, source_dir):
+    """Results worked out from the deliveries of both loads, compared with the stated ones."""
+    return form.result_reconciliation(_both(spark, source_dir))
+
+
 def load_monitoring(spark, source_dir):
     return quality.load_monitoring(_both(spark, source_dir))
 
@@ -423,6 +439,18 @@ def stream_live_scoreboard(spark, source_dir):
     return _stream_run(spark, source_dir, "scoreboard")
 
 
+def stream_live_win_chance(spark, source_dir):
+    """The chasing side's chance before every delivery of the live stream, from a model stored
+    after the first load."""
+    from crease.plans import forecasts
+    from crease.streaming import live
+    store = TableStore.fresh(spark, label="stream")
+    model = forecasts.fit_stated_chances(_raw(spark, source_dir), store.path("chase_chances_model"))
+    live.start_win_chances(live.feed_stream(spark, source_dir, UPDATE), lambda rows: forecasts.stated_chances(model, rows),
+                           store.path("win_chances"), store.path("_checkpoints/win_chances")).awaitTermination()
+    return live.current_win_chances(spark, store.path("win_chances"))
+
+
 def stream_late_deliveries(spark, source_dir, allowed_days: int = 2):
     from crease.streaming import live
     store = TableStore.fresh(spark, label="stream")

@@ -11,9 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -80,6 +80,42 @@ def chase_win_model(raw: DataFrame, model_path: str | None = None) -> DataFrame:
                          vector_to_array("probability")[1].alias("win_probability"))
 
 
+STATED_FEATURES = ["runs_needed", "balls_left", "required_rate", "runs_per_root_ball"]
+
+
+def _stated_features(rows: DataFrame) -> DataFrame:
+    """Features of a chase from what the feed states before a delivery."""
+    runs, balls = F.col("target_remaining").cast("double"), F.greatest("balls_remaining", F.lit(1)).cast("double")
+    balls = F.when(F.col("balls_remaining").isNotNull(), balls)
+    values = [runs, balls, runs * 6 / balls, runs / F.sqrt(balls)]
+    return rows.withColumns(dict(zip(STATED_FEATURES, values)))
+
+
+def fit_stated_chances(raw: DataFrame, model_path: str) -> PipelineModel:
+    """Learn a chasing side's chance from the runs and balls that the feed states to be left,
+    store the model and return it read back. Matches with a special result are left out. A
+    delivery without these figures is later scored as one of an average chase."""
+    d = latest_deliveries(raw.filter(F.col("innings").isin(1, 2)),
+                          ["runs_total", "target_remaining", "balls_remaining", "match_result", "method"])
+    first, second = (F.sum(F.when(F.col("innings") == i, F.col("runs_total"))) for i in (1, 2))
+    matches = d.groupBy("match_id").agg((second > first).cast("double").alias("label"),
+                                        (F.count("match_result") + F.count("method")).alias("special"))
+    rows = d.filter(F.col("innings") == 2).join(matches.filter("special = 0 AND label IS NOT NULL"), "match_id")
+    filled = [f"{name}_filled" for name in STATED_FEATURES]
+    Pipeline(stages=[
+        Imputer(inputCols=STATED_FEATURES, outputCols=filled),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100),
+    ]).fit(_stated_features(rows)).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
+
+
+def stated_chances(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` of chases with the chance to win before each delivery, whatever came of it."""
+    return model.transform(_stated_features(rows)).select(
+        *rows.columns, vector_to_array("probability")[1].alias("win_probability"))
+
+
 # Each further wicket costs more runs than the one before, hence the square.
 FIRST_INNINGS_FEATURES = ["runs_at_cut", "wickets_at_cut", "wickets_squared"]
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.cricket import team_of_batter
 from crease.functions.dates import iso_date
 from crease.operators.checks import check_unique
 from crease.operators.components import components_by_shared_value
@@ -188,15 +189,9 @@ def batting_side_check(raw: DataFrame) -> DataFrame:
     roster contains the batters."""
     inn = F.col("innings")
     d = raw.filter(inn.isin(1, 2))
-
-    def on_roster(t):
-        names = F.array(*[F.col(f"team_{t}_player_{s}") for s in range(1, 13)])
-        return F.coalesce(F.array_contains(names, F.col("batter")), F.lit(False))
-
-    s1, s2 = on_roster(1), on_roster(2)
     d = d.select("match_id", "innings",
                  F.when(inn == 1, F.col("team_1")).otherwise(F.col("team_2")).alias("assumed"),
-                 F.when(s1 & ~s2, F.col("team_1")).when(s2 & ~s1, F.col("team_2")).alias("supported"))
+                 team_of_batter().alias("supported"))
     keys = ["match_id", "innings"]
     innings = d.select(*keys).distinct()
     # Assumed side: the name on most rows of the innings (ties: smallest name).

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.cricket import is_legal_ball
+from crease.functions.cricket import is_bowler_wicket, is_legal_ball, team_of_batter
 from crease.functions.numbers import overs_notation, ratio_half_up
 from crease.operators.running import running_totals
 from crease.operators.versions import one_version_per_key
@@ -161,3 +161,54 @@ def chase_required_rate(raw: DataFrame) -> DataFrame:
         "match_id", "over_number", "delivery_number", "target", "runs_needed", "balls_left",
         F.when(F.col("balls_left") > 0, ratio_half_up("runs_needed", "balls_left", scale=6))
         .alias("required_rate"))
+
+
+def match_scorecards(raw: DataFrame) -> DataFrame:
+    """The full scorecard of every innings: the side batting, its total, and lists of batters
+    and bowlers in order of appearance.
+
+    Each delivery adds a line for everyone it concerns, for the innings and for the team that
+    lists its batter. Lines are added up per name before an innings is put together, so a task
+    holds a few dozen lines per innings however many deliveries it has. The side batting is
+    NULL if as many deliveries speak for one team as for the other. Names are taken without
+    surrounding blanks; missing names get no line."""
+    names = ["batter", "non_striker", "bowler", "wicket_player_out", "wicket_fielder_1", "wicket_fielder_2"]
+    rows = raw.withColumns({"team": team_of_batter(clean=F.trim), **{c: F.trim(c) for c in names}})
+    d = latest_deliveries(rows, [*names, "team", "wicket_kind", "runs_batter", "runs_extras", "runs_total"])
+
+    def line(part: str, name: F.Column, place: int, own: bool = True) -> F.Column:
+        return F.struct(F.lit(part).alias("part"), name.alias("name"), F.lit(place).alias("place"), F.lit(own).alias("own"))
+
+    lines = d.withColumn("line", F.explode(F.array(
+        line("innings", F.lit(""), 0), line("team", F.col("team"), 0), line("bowl", F.col("bowler"), 0),
+        line("bat", F.col("batter"), 0), line("bat", F.col("non_striker"), 1, False),
+        line("bat", F.col("wicket_player_out"), 2, False)))).filter(F.col("line.name").isNotNull())
+    own, off_bat = F.col("line.own"), F.col("runs_batter")
+    out = F.struct(F.col("wicket_kind").alias("how_out"), "bowler", F.col("wicket_fielder_1").alias("fielder_1"),
+                   F.col("wicket_fielder_2").alias("fielder_2"))
+    ball = F.struct("over_number", "delivery_number")
+    g = lines.groupBy("match_id", "innings", "line.part", "line.name").agg(
+        F.min(F.struct("over_number", "delivery_number", "line.place")).alias("first"),
+        F.count_if(own).alias("balls"),
+        F.sum("runs_total").alias("total"), F.sum("runs_extras").alias("extras"),
+        F.count("wicket_kind").alias("wickets"), F.count_if(is_bowler_wicket()).alias("taken"),
+        F.coalesce(F.sum(F.when(own, off_bat)), F.lit(0)).alias("runs"),
+        F.count_if(own & (off_bat == 4)).alias("fours"), F.count_if(own & (off_bat == 6)).alias("sixes"),
+        F.max_by(out, F.when(F.col("wicket_player_out") == F.col("line.name"), ball)).alias("out"))
+
+    def listed(part: str, *columns) -> F.Column:
+        return F.array_sort(F.collect_list(F.when(F.col("part") == part, F.struct(*columns))))
+
+    def of_innings(column: str) -> F.Column:
+        return F.max(F.when(F.col("part") == "innings", F.col(column))).alias(column)
+
+    cards = g.groupBy("match_id", "innings").agg(
+        listed("team", (-F.col("balls")).alias("votes"), "name").alias("teams"),
+        of_innings("total"), of_innings("wickets"), of_innings("extras"),
+        listed("bat", "first", F.struct("name", "runs", "balls", "fours", "sixes", "out.*").alias("card")).alias("bat"),
+        listed("bowl", "first", F.struct("name", "balls", F.col("total").alias("runs"),
+                                         F.col("taken").alias("wickets")).alias("card")).alias("bowl"))
+    leader, other = F.get("teams", F.lit(0)), F.get("teams", F.lit(1))
+    return cards.select(
+        "match_id", "innings", F.when(~leader["votes"].eqNullSafe(other["votes"]), leader["name"]).alias("batting_team"),
+        F.col("total").alias("runs"), "wickets", "extras", F.col("bat.card").alias("batting"), F.col("bowl.card").alias("bowling"))

@@ -162,3 +162,24 @@ def current_view(spark: SparkSession, path: str, view: str) -> DataFrame:
     latest = snaps.groupBy(*INNINGS).agg(F.max("batch").alias("batch"))
     cols = [c.split()[0] for c in LIVE_VIEWS[view][2].split(", ")]
     return snaps.join(latest, INNINGS + ["batch"], "left_semi").select(*cols)
+
+
+# Chances of winning --------------------------------------------------------------------
+
+def start_win_chances(stream: DataFrame, score, path: str, checkpoint: str):
+    """Score the deliveries of chases as they arrive. ``score`` adds ``win_probability`` to a
+    batch of rows. Each micro-batch goes to its own folder, as for live views."""
+    rows = stream.filter(F.col("innings") == 2).select(
+        "match_id", *BALL, "loaded_at", "target_remaining", "balls_remaining")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        score(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+
+    return (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def current_win_chances(spark: SparkSession, path: str) -> DataFrame:
+    """The chance before every delivery, from the version of it that was loaded first."""
+    chance = F.min(F.struct("loaded_at", "win_probability"))["win_probability"]
+    return spark.read.parquet(path).groupBy("match_id", *BALL).agg(chance.alias("win_probability"))

@@ -38,6 +38,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:

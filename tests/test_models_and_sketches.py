@@ -123,6 +123,39 @@ def test_first_innings_model_beats_the_mean(spark, request, which):
     assert mae <= 0.8 * baseline
 
 
+def test_two_way_effects_match_the_normal_equations(spark):
+    from crease.operators.effects import two_way_effects
+
+    rng = np.random.default_rng(5)
+    # One bowler has most observations, another a single pair; "b0" and "w0" meet nobody else.
+    rows = [(f"b{i}", f"w{j}", int(rng.integers(1, 9)) * (5000 if j == 1 else 1), float(rng.normal(0, 30)))
+            for i in range(1, 12) for j in range(1, 9) if rng.random() < 0.6] + [("b0", "w0", 40, 25.0), ("b1", "w99", 1, -3.0)]
+    names = sorted({r[0] for r in rows}) + sorted({r[1] for r in rows})
+    place = {name: i for i, name in enumerate(names)}
+    matrix, sums = 100.0 * np.eye(len(names)), np.zeros(len(names))
+    for left, right, n, excess in rows:
+        for own, other in ((place[left], place[right]), (place[right], place[left])):
+            matrix[own, own] += n
+            matrix[own, other] += n
+            sums[own] += excess
+    exact = dict(zip(names, np.linalg.solve(matrix, sums)))
+    pairs = spark.createDataFrame(rows, "bat string, bowl string, n long, excess double")
+    got = {r[0]: r[1] for side in two_way_effects(pairs, "bat", "bowl", 100.0) for r in side.collect()}
+    assert got.keys() == exact.keys()
+    assert max(abs(got[k] - exact[k]) for k in exact) < 0.0001
+    assert [side.count() for side in two_way_effects(pairs.limit(0), "bat", "bowl", 100.0)] == [0, 0]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_adjusted_ratings_balance(spark, request, which):
+    """At the minimum, each side's effects add up to the same total."""
+    rows = jobs.opposition_adjusted_ratings(spark, request.getfixturevalue(which)).toPandas()
+    assert rows["player_id"].is_unique and rows["balls_faced"].sum() == rows["balls_bowled"].sum() > 0
+    for balls, rating in (("balls_faced", "batting_rating"), ("balls_bowled", "bowling_rating")):
+        assert (rows[rating].isna() == (rows[balls] == 0)).all()
+        assert rows[rating].dropna().between(0, 4).all()
+
+
 def test_later_matches_never_change_an_earlier_rating(spark, sf001):
     from crease.plans.forecasts import team_strength_ratings
     from crease.sources.feed import read_feed

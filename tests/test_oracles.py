@@ -14,7 +14,7 @@ SQL = oracle_sql()
 # ties.
 TIE_SENSITIVE = {"fall_of_wickets", "over_progression", "chase_required_rate", "incomplete_chases",
                  "batting_partnership_records", "season_net_run_rate", "player_run_values",
-                 "fact_correction_load"}
+                 "fact_correction_load", "match_scorecards", "result_reconciliation"}
 
 
 def duck_rows(source_dir, sql):

@@ -4,6 +4,9 @@ order, including when the stream stops and later resumes from its checkpoint."""
 import duckdb
 import pyarrow.parquet as pq
 
+from crease import jobs
+from crease.plans import forecasts
+from crease.sources.feed import read_feed
 from crease.streaming import live
 from tests.conftest import assert_same_rows
 
@@ -94,3 +97,32 @@ def test_late_rows_are_routed(spark, sf001, tmp_path):
     assert want and sorted(map(tuple, got_late.select(keys).collect())) == want
     total = spark.read.parquet(f"{sf001}/ball_by_ball_update.parquet").count()
     assert len(want) + spark.read.parquet(str(on_time)).count() == total
+
+
+def chances(spark, src, score, out):
+    stream = live.feed_stream(spark, str(src), "ball_by_ball_update_*")
+    live.start_win_chances(stream, score, str(out / "chances"), str(out / "ckpt")).awaitTermination()
+    return live.current_win_chances(spark, str(out / "chances"))
+
+
+def test_live_chances_rank_chases_and_survive_restart(spark, sf001, tmp_path):
+    model = forecasts.fit_stated_chances(read_feed(spark, sf001), str(tmp_path / "model"))
+    src = tmp_path / "src"
+    src.mkdir()
+    pieces = split_update(sf001, src, 2)
+    for piece in pieces:
+        pq.write_table(*piece)
+        got = chances(spark, src, lambda rows: forecasts.stated_chances(model, rows), tmp_path)
+    whole = jobs.stream_live_win_chance(spark, sf001)
+    assert_same_rows(got, [r.asDict() for r in whole.collect()])
+    scored = whole.toPandas()
+    won = duckdb.sql(f"""
+        SELECT match_id, sum(runs_total) FILTER (innings = 2) > sum(runs_total) FILTER (innings = 1) AS won
+        FROM ({FIRST_VERSIONS.format(src=src)}) WHERE match_result IS NULL AND method IS NULL
+          AND match_id NOT IN (SELECT match_id FROM read_parquet('{sf001}/ball_by_ball.parquet'))
+        GROUP BY ALL HAVING won IS NOT NULL""").df()
+    both = scored.merge(won, on="match_id")
+    ranks, hit = both["win_probability"].rank(), both["won"].astype(bool)
+    n = hit.sum()
+    assert scored["win_probability"].between(0, 1).all() and 0 < n < len(both)
+    assert (ranks[hit].sum() - n * (n + 1) / 2) / (n * (len(both) - n)) >= 0.75
