@@ -4,13 +4,14 @@ Dimension keys of a delivery are computed from its own row (see ``dim_matches``)
 the six player roles need a lookup, because a printed name has to be turned into a
 player ID through the player dimension.
 
-Rather than six joins of the fact on six name columns (six shuffles of the largest
-table, each with every NULL fielder name hashed to one partition), names are resolved
-once per match: the distinct (match, name) pairs of the feed, a few dozen per match,
-are joined to the name index and folded into one small map per match. The fact then
-takes a single join on ``match_id`` and reads each role's ID out of that map. The join
-leaves the fact partitioned by ``match_id``, which the batting and bowling aggregates
-and the join to ``dim_matches`` reuse without another shuffle.
+The index of printed names grows with the players, not with the deliveries. While it is
+small, every task looks names up in its own copy, and the fact is never shuffled.
+
+With more names than that, six joins of the fact on six name columns would be six shuffles
+of the largest table, each with every NULL fielder name hashed to one partition. Names are
+then resolved once per match: the distinct (match, name) pairs of the feed, a few dozen per
+match, are joined to the name index and folded into one small map per match. The fact
+takes a single join on ``match_id`` and reads each role's ID out of that map.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from crease.functions.keys import surrogate_key
 from crease.functions.dates import date_key
-from crease.plans.dimensions import event_id, team_id, venue_id
+from crease.plans.dimensions import EVENT_ATTRIBUTES, event_id, team_id, venue_id
+from crease.sources.scratch import Scratch
 
 # (staged name column, fact ID column) for the six player roles of a delivery.
 PLAYER_ROLES = [
@@ -32,6 +34,9 @@ PLAYER_ROLES = [
     ("wicket_fielder_2", "wicket_fielder2_id"),
 ]
 
+# An index of so many names takes some tens of MB in an executor.
+MOST_COPIED_NAMES = 250_000
+
 FACT_COLUMNS = [
     "delivery_key", "match_id", "event_id", "match_date_key", "venue_id",
     "batting_team_id", "bowling_team_id", "batter_id", "bowler_id", "non_striker_id",
@@ -44,6 +49,16 @@ FACT_COLUMNS = [
 ]
 
 
+# Staged columns that name a delivery.
+STAGED_KEY = ["match_id", "innings", "over_in_innings", "delivery_in_over"]
+_DERIVED = ["delivery_key", "event_id", "match_date_key", "venue_id", "batting_team_id", "bowling_team_id",
+            "is_wicket", *(out for _, out in PLAYER_ROLES)]
+# Staged columns that a fact row is made of.
+FACT_INPUTS = list(dict.fromkeys(
+    [*STAGED_KEY, *EVENT_ATTRIBUTES, "match_date", "venue", "city", "team_1", "team_2",
+     *(name for name, _ in PLAYER_ROLES), *(c for c in FACT_COLUMNS if c not in _DERIVED)]))
+
+
 def delivery_key(match="match_id", innings="innings", over="over_in_innings",
                  ball="delivery_in_over") -> F.Column:
     return surrogate_key(match, innings, over, ball)
@@ -84,6 +99,21 @@ def match_name_map(stg: DataFrame, index: DataFrame, value: str,
             .agg(F.map_from_entries(F.collect_list(F.struct("name", value))).alias("names")))
 
 
+def with_players(stg: DataFrame, index: DataFrame, value: str, most_copied: int = MOST_COPIED_NAMES) -> DataFrame:
+    """Staged rows with ``value`` of the name index for each role, under the name of the role's
+    ID column. Rows without a match have none. An index of at most ``most_copied`` names is
+    copied to every executor."""
+    index = Scratch(stg.sparkSession).store(index.select("player_name", value))
+    if index.count() > most_copied:
+        joined = stg.join(match_name_map(stg, index, value), "match_id", "left")
+        return joined.withColumns({out: F.try_element_at(F.col("names"), F.col(src)) for src, out in PLAYER_ROLES}).drop("names")
+    for src, out in PLAYER_ROLES:
+        known = index.select(F.col("player_name").alias("known_name"), F.col(value).alias(out))
+        same = (F.col(src) == F.col("known_name")) & F.col("match_id").isNotNull()
+        stg = stg.join(F.broadcast(known), same, "left").drop("known_name")
+    return stg
+
+
 def sums_by_player(rows: DataFrame, players: DataFrame, keys: list[str], roles: dict[str, str],
                    sums: dict[str, F.Column]) -> DataFrame:
     """Sum delivery-level figures per ``keys`` and resolved player ID. ``roles`` maps columns
@@ -125,20 +155,15 @@ def _fact_columns(with_ids: dict) -> list:
 def fct_deliveries(stg: DataFrame, players: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per staged row, repeats kept, with one resolved ID per role. ``keep``
     names staged columns to carry along."""
-    names = match_name_map(stg, name_index(players), "player_id")
-    joined = stg.join(names, "match_id", "left")
-    ids = {out: F.try_element_at(F.col("names"), F.col(src)) for src, out in PLAYER_ROLES}
-    return joined.select(*_fact_columns(ids), *keep)
+    return with_players(stg, name_index(players), "player_id").select(*_fact_columns({}), *keep)
 
 
 def fct_deliveries_literal(stg: DataFrame, players: DataFrame) -> DataFrame:
     """The fact with literal name joins: each role matches every player row with that
     exact name, so a row appears once per combination of matches across the six roles
     (a NULL or unknown name gives one NULL ID). The fan-out is the product of the IDs
-    per name, a handful, and happens after the single join on ``match_id``."""
-    names = match_name_map(stg, name_candidates(players), "player_ids")
-    out = stg.join(names, "match_id", "left")
-    for src, dst in PLAYER_ROLES:
-        out = out.withColumn(dst, F.explode_outer(F.try_element_at(F.col("names"), F.col(src))))
-    ids = {dst: F.col(dst) for _, dst in PLAYER_ROLES}
-    return out.select(_fact_columns(ids))
+    per name, a handful, and happens after the names are looked up."""
+    out = with_players(stg, name_candidates(players), "player_ids")
+    for _, dst in PLAYER_ROLES:
+        out = out.withColumn(dst, F.explode_outer(dst))
+    return out.select(_fact_columns({}))

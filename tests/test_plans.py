@@ -2,9 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from crease.plans.dimensions import dim_players
+from crease.plans.facts import PLAYER_ROLES, name_index, with_players
 from crease.plans.model import StarSchema
-from crease.plans.quality import match_attribute_conflicts
-from crease.sources.feed import read_feed
+from crease.plans.quality import duplicate_delivery_report, match_attribute_conflicts
+from crease.plans.seasons import player_debuts, player_team_seasons
+from crease.sources.feed import read_feed, stage_deliveries
+from tests.worked_match import feed, worked_rows
 
 
 def physical(df) -> str:
@@ -42,3 +46,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = physical(innings_totals(read_feed(spark, sf001)))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line][0]
     assert "team_1_player_1" not in read_schema and "runs_total" in read_schema
+
+
+def test_few_names_are_looked_up_without_shuffling_the_fact(spark):
+    stg = stage_deliveries(feed(spark, worked_rows() + worked_rows(match_id=None)))
+    index = name_index(dim_players(stg))
+    copied, joined = (with_players(stg, index, "player_id", most) for most in (100, 2))
+    assert "SortMergeJoin" not in physical(copied) and "match_id" in physical(joined)
+    columns = ["match_id", "batter", *(out for _, out in PLAYER_ROLES)]
+    assert sorted(map(str, copied.select(columns).collect())) == sorted(map(str, joined.select(columns).collect()))
+    assert {r.batter_id for r in copied.where("match_id = 1").collect()} == {"r1", "b1", "b2"}
