@@ -15,6 +15,13 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def row_digest(columns: list[str]) -> Column:
+    """128 bits that are equal for equal rows, NULL equal to NULL. Hashes skip NULLs, so which
+    columns are NULL is hashed too."""
+    parts = [*map(F.col, columns), *(F.isnull(c) for c in columns)]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
+
+
 def surrogate_key(*cols, sep: str = SEPARATOR, null_token: str = NULL_TOKEN) -> Column:
     """MD5 over the ordered columns. Integers render in decimal; cast fractional columns
     to a fixed type first, as ``20`` and ``20.0`` give different keys. ``concat_ws``

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.cricket import team_of_batter
 from crease.functions.dates import iso_date
+from crease.functions.keys import row_digest
 from crease.operators.checks import check_unique
 from crease.operators.components import components_by_shared_value
 from crease.operators.unpivot import unpivot_entities
@@ -79,13 +80,14 @@ def not_null_checks(fact: DataFrame) -> DataFrame:
 
 
 def duplicate_delivery_report(raw: DataFrame) -> DataFrame:
-    """Delivery keys with several rows: how many, and how many distinct versions."""
-    repeated = (raw.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("row_count"))
-                .filter(F.col("row_count") > 1))
-    rows = raw.join(repeated.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-    versions = (rows.select(*RAW_SCHEMA.names).distinct()
-                .groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("versions")))
-    return (repeated.join(versions, DELIVERY_KEY)
+    """Delivery keys with several rows: how many, and how many distinct versions. Rows are
+    compared by a digest of all their columns, so only keys and digests are shuffled."""
+    versions = (raw.dropna(subset=DELIVERY_KEY)
+                .groupBy(*DELIVERY_KEY, row_digest(RAW_SCHEMA.names).alias("version"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (versions.groupBy(*DELIVERY_KEY)
+            .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("versions"))
+            .filter(F.col("row_count") > 1)
             .select(*DELIVERY_KEY, "row_count", "versions",
                     (F.col("versions") > 1).alias("conflicting")))
 

@@ -48,6 +48,17 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "team_1_player_1" not in read_schema and "runs_total" in read_schema
 
 
+def test_repeated_deliveries_are_compared_without_shuffling_whole_rows(spark):
+    one, other = worked_rows()[0], worked_rows()[1]
+    moved = dict(one, review_by=None, review_umpire="Reds")
+    raw = feed(spark, [dict(one, review_by="Reds"), moved, moved, other, other])
+    report = duplicate_delivery_report(raw)
+    assert sorted((r.delivery_number, r.row_count, r.versions, r.conflicting) for r in report.collect()) == [
+        (1, 3, 2, True), (2, 2, 1, False)]
+    plan = physical(report)
+    assert "Join" not in plan and not [line for line in plan.splitlines() if "Exchange" in line and "team_1_player_1" in line]
+
+
 def test_few_names_are_looked_up_without_shuffling_the_fact(spark):
     stg = stage_deliveries(feed(spark, worked_rows() + worked_rows(match_id=None)))
     index = name_index(dim_players(stg))
