@@ -17,7 +17,7 @@ from crease.operators.unpivot import unpivot_entities
 from crease.plans.aggregates import player_names
 from crease.plans.dimensions import OFFICIAL_SLOTS
 from crease.plans.facts import sums_by_player
-from crease.sources.feed import ROSTER_NAME_COLUMNS
+from crease.sources.feed import ROSTER_ID_COLUMNS, ROSTER_NAME_COLUMNS
 
 SEASON = ["event_name", "season"]
 # Number of places in a season leaderboard.
@@ -301,10 +301,12 @@ def _roster_slots(value_of_slot) -> list[tuple]:
 
 
 def player_team_seasons(raw: DataFrame) -> DataFrame:
-    """Teams each rostered player ID was named for, per competition season."""
+    """Teams each rostered player ID was named for, per competition season. A match repeats
+    its rosters on every delivery, so distinct rosters are taken before they are unpivoted."""
     slots = [(F.col("match_id"), F.col("event_name"), F.col("season"), F.col(f"{c}_id"),
               F.col(c[:6])) for c in ROSTER_NAME_COLUMNS]
-    d = unpivot_entities(raw, ["match_id", "event_name", "season", "player_id", "team"], slots,
+    rosters = raw.select("match_id", *SEASON, "team_1", "team_2", *ROSTER_ID_COLUMNS).distinct()
+    d = unpivot_entities(rosters, ["match_id", "event_name", "season", "player_id", "team"], slots,
                          required=["player_id", "team"])
     g = d.groupBy("player_id", *SEASON).agg(
         F.array_sort(F.collect_set("team")).alias("teams"),

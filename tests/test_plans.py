@@ -59,6 +59,14 @@ def test_repeated_deliveries_are_compared_without_shuffling_whole_rows(spark):
     assert "Join" not in plan and not [line for line in plan.splitlines() if "Exchange" in line and "team_1_player_1" in line]
 
 
+def test_rosters_are_made_distinct_before_they_are_unpivoted(spark):
+    raw = feed(spark, worked_rows())
+    for report in (player_team_seasons(raw),):
+        assert {r.player_id for r in report.collect()} == {"r1", "r2", "r3", "b1", "b2", "b3"}
+        before = physical(report).split("Generate")[-1]
+        assert "HashAggregate" in before
+
+
 def test_few_names_are_looked_up_without_shuffling_the_fact(spark):
     stg = stage_deliveries(feed(spark, worked_rows() + worked_rows(match_id=None)))
     index = name_index(dim_players(stg))
