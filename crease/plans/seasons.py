@@ -315,9 +315,10 @@ def player_team_seasons(raw: DataFrame) -> DataFrame:
 
 
 def player_debuts(raw: DataFrame) -> DataFrame:
-    """First and last appearance of every rostered player ID."""
+    """First and last appearance of every rostered player ID, from the distinct rosters."""
     slots = [(F.col("match_id"), iso_date("dates_1"), F.col(f"{c}_id")) for c in ROSTER_NAME_COLUMNS]
-    d = unpivot_entities(raw, ["match_id", "match_date", "player_id"], slots, required=["player_id"])
+    rosters = raw.select("match_id", "dates_1", *ROSTER_ID_COLUMNS).distinct()
+    d = unpivot_entities(rosters, ["match_id", "match_date", "player_id"], slots, required=["player_id"])
     dated = F.col("match_date").isNotNull()
     g = d.groupBy("player_id").agg(
         F.min("match_date").alias("first_date"),

@@ -61,7 +61,7 @@ def test_repeated_deliveries_are_compared_without_shuffling_whole_rows(spark):
 
 def test_rosters_are_made_distinct_before_they_are_unpivoted(spark):
     raw = feed(spark, worked_rows())
-    for report in (player_team_seasons(raw),):
+    for report in (player_debuts(raw), player_team_seasons(raw)):
         assert {r.player_id for r in report.collect()} == {"r1", "r2", "r3", "b1", "b2", "b3"}
         before = physical(report).split("Generate")[-1]
         assert "HashAggregate" in before
