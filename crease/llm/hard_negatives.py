@@ -45,7 +45,8 @@ def _pack(rows: DataFrame, parts: int) -> DataFrame:
         matrix = np.zeros((len(lengths), max(1, int(lengths.max()))), np.int64)
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = weights.flatten()
         others = table.drop_columns(["weights", "part"]).to_pydict()
-        return pa.table([table["part"][:1], [pickle.dumps((matrix, others))]], schema=PACKED)
+        least = np.promote_types(np.min_scalar_type(min(matrix.min(), -1)), np.min_scalar_type(-abs(int(matrix.max())) - 1))
+        return pa.table([table["part"][:1], [pickle.dumps((matrix.astype(least), others))]], schema=PACKED)
 
     return (rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
             .groupBy("part").applyInArrow(pack, "part long, data binary"))
@@ -107,8 +108,8 @@ class Visit:
     """A block of anchors at a shard of rows."""
 
     def __init__(self, shard: bytes, block: bytes):
-        self.rows, rows = pickle.loads(shard)
-        self.anchors, self.asked = pickle.loads(block)
+        (self.rows, rows), (self.anchors, self.asked) = pickle.loads(shard), pickle.loads(block)
+        self.rows, self.anchors = self.rows.astype(np.int64), self.anchors.astype(np.int64)
         self.ids = np.array(rows["id"], np.int64)
         names = {label: i for i, label in enumerate(dict.fromkeys(rows["label"] + self.asked["label"]))}
         self.labels, self.own = (np.array([names[x] for x in side["label"]]) for side in (rows, self.asked))
@@ -149,7 +150,8 @@ class Visit:
 
 
 def _visits(shards: DataFrame, blocks: DataFrame, n: int, search: Callable[[Visit], Iterator[tuple]], columns: list[str]) -> DataFrame:
-    """What ``search`` finds for every block of anchors at each of the ``n`` shards."""
+    """What ``search`` finds for every block of anchors at each of the ``n`` shards. They meet
+    in a shuffle: packed vectors are far larger than their files, too large to broadcast."""
     schema = pa.schema([(c, pa.int64()) for c in columns])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +161,7 @@ def _visits(shards: DataFrame, blocks: DataFrame, n: int, search: Callable[[Visi
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)] or [[]] * len(columns), schema=schema)
 
     every = F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>")).alias("part")
-    return (blocks.select(F.col("data").alias("block"), every).join(shards, "part").select("data", "block")
+    return (blocks.select(F.col("data").alias("block"), every).hint("merge").join(shards.hint("merge"), "part").select("data", "block")
             .mapInArrow(find, ", ".join(f"{c} long" for c in columns)))
 
 

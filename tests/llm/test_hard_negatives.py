@@ -1,9 +1,10 @@
 import math
+import pickle
 import random
 
 import numpy as np
 
-from crease.llm.hard_negatives import hard_negatives, scores_along_tree
+from crease.llm.hard_negatives import _pack, _sound, _visits, hard_negatives, scores_along_tree
 
 COLUMNS = ("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
@@ -53,3 +54,12 @@ def test_close_anchors_share_their_scores():
         assert (score == exact[picked]).all() and set(np.argsort(-exact)[:5]) <= set(picked)
         scored += len(picked)
     assert scored < 40 * 500 / 2
+
+
+def test_vectors_are_packed_small_and_never_broadcast(spark):
+    rows = spark.createDataFrame([(i, [i / 50, -0.5, 1.0], str(i % 3)) for i in range(100)], "id long, v array<double>, label string")
+    packed = _pack(_sound(rows, "id", "v", "label", 256), 2)
+    matrices = [pickle.loads(r.data)[0] for r in packed.collect()]
+    assert {m.dtype for m in matrices} == {np.dtype(np.int16)} and max(m.max() for m in matrices) == 506
+    found = _visits(packed, packed, 2, lambda visit: iter(()), ["anchor"])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
