@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.versions import one_version_per_key
-from crease.plans.facts import delivery_key, fct_deliveries
+from crease.plans.facts import STAGED_KEY, fct_deliveries
 from crease.plans.model import StarSchema, regular_innings
 from crease.plans.scorecards import DELIVERY_KEY
 from crease.sources.feed import stage_deliveries
 from crease.sources.keyed import KeyedTable
+from crease.sources.scratch import Scratch
 from crease.sources.store import TableStore
 
 # Tables a build writes, in build order, with their key for kept tables.
@@ -63,11 +64,16 @@ def row_counts(store: TableStore) -> DataFrame:
 
 def unseen_deliveries(store: TableStore, schema: StarSchema) -> StarSchema:
     """Restrict the schema's fact to staged rows whose delivery key is not stored, before
-    any name is resolved for them. Dimensions still come from every row."""
+    any name is resolved for them. Dimensions still come from every row. The unseen keys are
+    found among the keys alone; whole rows only meet those that are left."""
     if store.exists("fct_deliveries"):
-        stored = store.read("fct_deliveries").select(F.col("delivery_key").alias("stored_key"))
-        schema.__dict__["fact_source"] = schema.stg.join(
-            stored, delivery_key() == F.col("stored_key"), "left_anti")
+        stored = store.read("fct_deliveries").select(*STAGED_KEY, F.lit(1).alias("stored"))
+        keys = stored.unionByName(schema.stg.select(*STAGED_KEY, F.lit(0).alias("stored")))
+        unseen = Scratch(store.spark).store(
+            keys.groupBy(*STAGED_KEY).agg(F.max("stored").alias("stored")).where("stored = 0")
+            .select(*[F.col(c).alias(f"unseen_{c}") for c in STAGED_KEY]))
+        same = [F.col(c).eqNullSafe(F.col(f"unseen_{c}")) for c in STAGED_KEY]
+        schema.__dict__["fact_source"] = schema.stg.join(unseen, same, "left_semi")
     return schema
 
 

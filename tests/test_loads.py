@@ -14,6 +14,7 @@ from crease.plans.scorecards import DELIVERY_KEY
 from crease.sources.feed import read_feed
 from crease.sources.keyed import KeyedTable
 from crease.sources.store import TableStore
+from tests.worked_match import feed, worked_rows
 
 
 def _feeds(spark, source):
@@ -96,3 +97,15 @@ def test_performance_load_replaces_only_touched_matches(spark, sf001):
     player, total = whole.columns.index("player_id"), whole.columns.index("total_runs")
     assert {(r[0], r[player]): r[total] for r in after if r[0] in touched} == runs
     assert _rows(loads.refresh_performance(table, batch, both)) == after
+
+
+def test_unseen_deliveries_are_found_by_their_keys_alone(spark):
+    first = feed(spark, worked_rows())
+    store = TableStore.fresh(spark)
+    loads.load_fact(store, first)
+    new = worked_rows(match_id=2) + worked_rows(match_id=None)
+    schema = loads.unseen_deliveries(store, StarSchema(first.unionByName(feed(spark, new + new))))
+    assert Counter(r.match_id for r in schema.fact_source.collect()) == {2: 18, None: 18}
+    assert "md5" not in schema.fact_source._jdf.queryExecution().optimizedPlan().toString()
+    loads.load_fact(store, first.unionByName(feed(spark, new + new)))
+    assert loads.load_fact(store, first.unionByName(feed(spark, new))).count() == 45
