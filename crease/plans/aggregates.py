@@ -60,6 +60,8 @@ def _sums() -> dict[str, F.Column]:
 
 
 MEASURES = ["runs_batter", "runs_total", "wicket_kind", "extras_wides", "extras_noballs"]
+# Staged columns beside a delivery's key that its totals are made of.
+TOTALS_COLUMNS = ["team_1", "team_2", "team_type", "batter", "bowler", "wicket_player_out", *MEASURES]
 
 
 def _with_dismissal(sums: DataFrame) -> DataFrame:

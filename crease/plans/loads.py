@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.versions import one_version_per_key
+from crease.plans.aggregates import TOTALS_COLUMNS
 from crease.plans.facts import STAGED_KEY, fct_deliveries
 from crease.plans.model import StarSchema, regular_innings
-from crease.plans.scorecards import DELIVERY_KEY
 from crease.sources.feed import stage_deliveries
 from crease.sources.keyed import KeyedTable
 from crease.sources.scratch import Scratch
@@ -122,9 +122,11 @@ def correct_fact(table: KeyedTable, batch: DataFrame, known: DataFrame) -> DataF
 def refresh_performance(table: KeyedTable, batch: DataFrame, known: DataFrame) -> DataFrame:
     """Bring a stored player-match performance table up to date: every match that ``batch``
     touches is worked out again from the current version of its deliveries in ``known``,
-    and replaces the stored rows of that match. Other matches keep every value."""
+    and replaces the stored rows of that match. Other matches keep every value. Versions are
+    chosen among the columns that the figures need, not among whole rows."""
     touched = batch.select("match_id").distinct()
     schema = StarSchema(known)
     rows = known.where(regular_innings()).join(touched, "match_id", "left_semi")
-    schema.__dict__["fact_source"] = stage_deliveries(one_version_per_key(rows, DELIVERY_KEY, "loaded_at"))
+    staged = stage_deliveries(rows, keep=("loaded_at",)).select(*STAGED_KEY, *TOTALS_COLUMNS, "loaded_at")
+    schema.__dict__["fact_source"] = one_version_per_key(staged, STAGED_KEY, "loaded_at")
     return table.replace_groups(touched, schema.performance)

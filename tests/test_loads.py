@@ -109,3 +109,17 @@ def test_unseen_deliveries_are_found_by_their_keys_alone(spark):
     assert "md5" not in schema.fact_source._jdf.queryExecution().optimizedPlan().toString()
     loads.load_fact(store, first.unionByName(feed(spark, new + new)))
     assert loads.load_fact(store, first.unionByName(feed(spark, new))).count() == 45
+
+
+def test_performance_load_chooses_versions_without_rosters(spark, monkeypatch):
+    chosen = []
+
+    def record(rows, *args):
+        chosen.append(rows.columns)
+        return one_version_per_key(rows, *args)
+
+    monkeypatch.setattr(loads, "one_version_per_key", record)
+    first = feed(spark, worked_rows())
+    table = KeyedTable(spark, TableStore.fresh(spark).path("performance"), group="match_id", buckets=4)
+    assert loads.refresh_performance(table, first, first).where("player_id = 'r1'").first().total_runs == 10
+    assert len(chosen) == 1 and not {"team_1_player_1", "venue"} & set(chosen[0])
