@@ -9,16 +9,16 @@ index of 0.75, more distant pairs miss every chunk about twice in 100,000.
 
 Candidates are confirmed on the full shingle sets. Groups of many copies are never paired
 off: members are compared with leaders of their buckets first. Documents of one bucket that
-are in different groups after that are compared with the groups that they share one of their
-rarest shingles with, without which they cannot have a link. This spares the many documents
-that share a passage and nothing else.
+are in different groups after that are compared where they share one of their rarest shingles,
+without which they cannot have a link. This spares the many documents that share a passage
+and nothing else.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.hashing import mix, shingles, split, word_hashes
@@ -129,52 +129,74 @@ def meeting_points(labelled: DataFrame, scratch: Scratch) -> DataFrame:
             .select("doc_id", "label", F.explode(rarest).alias("found")).select(F.col("found.shingle").alias("key"), "doc_id", "label"))
 
 
-def links_between_groups(buckets: DataFrame, labels: DataFrame, texts: DataFrame, scratch: Scratch,
-                         size: int = 128) -> DataFrame:
-    """(label_a, label_b) for groups with a link between them, among the groups that meet
-    at a key (key, doc_id, label). The documents that the smaller group has there are
-    compared with all of the larger one, block by block, so no pair becomes a row."""
-    groups = scratch.store(labels.groupBy("label").agg(F.count("*").alias("n")))
-    sized = buckets.join(groups, "label")
-    met = sized.select("key", F.col("label").alias("target"), F.col("n").alias("target_n")).distinct()
-    asked = scratch.store(sized.join(met, "key").where("struct(n, label) < struct(target_n, target)")
-                          .select("doc_id", "label", "target").distinct())
-    targets = labels.withColumnRenamed("label", "target").join(asked.select("target").distinct(), "target")
+def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The label and number of shingles of every text, and the shingles of all."""
+    sets = [np.unique(v) for v in split(*shingles(*word_hashes(table["text"].to_pylist())))]
+    return table["label"].to_numpy(), np.array([len(s) for s in sets], np.int64), np.concatenate(sets)
+
+
+def _links(label: np.ndarray, n: np.ndarray, values: np.ndarray,
+           other: np.ndarray, other_n: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct pairs of different labels with a link between two of their sets."""
+    order = np.argsort(others)
+    owner = np.repeat(np.arange(len(other_n)), other_n)[order]
+    low, high = (np.searchsorted(others[order], values, side) for side in ("left", "right"))
+    both = np.zeros((len(n), len(other_n)), np.int64)
+    ends = np.cumsum(n)
+    for i in range(len(n)):
+        own = slice(ends[i] - n[i], ends[i])
+        hits = high[own] - low[own]
+        at = np.repeat(low[own] - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
+        both[i] = np.bincount(owner[at], minlength=len(other_n))
+    a, b = np.nonzero((100 * both >= 75 * (n[:, None] + other_n - both)) & (label[:, None] != other))
+    found = np.unique(np.stack([label[a], other[b]], axis=1), axis=0)
+    return {"label_a": found[:, 0], "label_b": found[:, 1]}
+
+
+def links_between_groups(buckets: DataFrame, texts: DataFrame, scratch: Scratch, size: int = 128) -> DataFrame:
+    """(label_a, label_b) for groups with a link between two documents that meet at a key, from
+    rows (key, doc_id, label) with each document once per key.
+
+    No pair of documents or groups becomes a row: up to ``size`` documents of a key are
+    compared in one go, and more are dealt into blocks of about that size, which are compared
+    with each other. A group that fills a block has blocks of its own, not compared among
+    themselves. Where the same documents meet at several keys, they are compared at one."""
+    same = [F.bit_xor(F.xxhash64(F.lit(i), "doc_id")).alias(f"docs_{i}") for i in range(2)]
+    keys = (buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), *same)
+            .where("low < high").groupBy("n", "docs_0", "docs_1").agg(F.min("key").alias("key")).select("key", "n"))
+    held = scratch.store(buckets.join(keys, "key"))
+    few, many = held.where(F.col("n") <= size), held.where(F.col("n") > size).drop("n")
+    links = few.join(texts, "doc_id").groupBy("key").applyInArrow(
+        lambda table: pa.table(_links(*_sets(table), *_sets(table))), "label_a long, label_b long")
+    if many.isEmpty():
+        return links.distinct()
+
+    groups = scratch.store(many.groupBy("key", "label").agg(F.count("*").alias("n")))
+    fills = F.col("n") >= size
+    shared = groups.where(~fills).groupBy("key").agg(F.sum("n").alias("rest"))
+    places = groups.join(shared, "key", "left").select(
+        "key", "label", F.when(fills, F.col("label")).alias("only"), F.ceil(F.when(fills, F.col("n")).otherwise(F.col("rest")) / size).alias("blocks"))
+    dealt = scratch.store(many.join(places, ["key", "label"]).select(
+        "key", "only", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "label"))
 
     def pack(table: pa.Table) -> pa.Table:
-        sets = [np.unique(v) for v in split(*shingles(*word_hashes(table["text"].to_pylist())))]
-        return pa.table({"target": table["target"][:1], "labels": [table["label"].to_numpy().tobytes()],
-                         "counts": [np.array([len(s) for s in sets], np.int64).tobytes()], "sets": [np.concatenate(sets).tobytes()]})
-
-    def packed(docs: DataFrame) -> DataFrame:
-        blocks = F.ceil(F.count("*").over(Window.partitionBy("target")) / size)
-        numbered = scratch.store(docs.select("target", "label", "doc_id", F.pmod(F.xxhash64("doc_id"), blocks).alias("block")))
-        return scratch.store(numbered.join(texts, "doc_id").groupBy("target", "block").applyInArrow(
-            pack, "target long, labels binary, counts binary, sets binary"))
+        return pa.table({c: table[c][:1] for c in ("key", "only", "block")}
+                        | {c: [v.tobytes()] for c, v in zip(("labels", "counts", "sets"), _sets(table))})
 
     def compare(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                (label, n, values), (_, other_n, others) = (
-                    (np.frombuffer(row[f"{side}labels"], np.int64), np.frombuffer(row[f"{side}counts"], np.int64),
-                     np.frombuffer(row[f"{side}sets"], np.uint64)) for side in ("", "other_"))
-                order = np.argsort(others)
-                owner = np.repeat(np.arange(len(other_n)), other_n)[order]
-                low, high = (np.searchsorted(others[order], values, side) for side in ("left", "right"))
-                both = np.zeros(len(n) * len(other_n), np.int64)
-                ends = np.cumsum(n)
-                for i in range(len(n)):
-                    own = slice(ends[i] - n[i], ends[i])
-                    hits = high[own] - low[own]
-                    at = np.repeat(low[own] - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
-                    both[i * len(other_n):(i + 1) * len(other_n)] = np.bincount(owner[at], minlength=len(other_n))
-                linked = 100 * both >= 75 * ((n[:, None] + other_n).ravel() - both)
-                found = np.unique(label[np.flatnonzero(linked.reshape(len(n), -1).any(axis=1))])
-                yield pa.record_batch({"label_a": found, "label_b": np.full(len(found), row["target"])})
-
-    members = packed(targets.withColumn("label", F.col("target")))
-    others = members.select("target", *(F.col(c).alias(f"other_{c}") for c in ("labels", "counts", "sets")))
-    return packed(asked).join(others, "target").mapInArrow(compare, "label_a long, label_b long").distinct()
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                yield pa.record_batch(_links(*(np.frombuffer(row[f"{side}{c}"], kind) for side in ("", "other_")
+                                               for c, kind in (("labels", np.int64), ("counts", np.int64), ("sets", np.uint64)))))
+
+    packed = scratch.store(dealt.join(texts, "doc_id").groupBy("key", "only", "block").applyInArrow(
+        pack, "key long, only long, block long, labels binary, counts binary, sets binary"))
+    others = packed.select("key", *(F.col(c).alias(f"other_{c}") for c in packed.columns[1:]))
+    pairs = packed.join(others, "key").where(
+        "struct(only, block) <= struct(other_only, other_block) AND (only IS NULL OR only <> other_only)")
+    return links.union(pairs.drop("key", "only", "block", "other_only", "other_block").mapInArrow(
+        compare, "label_a long, label_b long")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -239,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         left = split_buckets(labels)
     if not left.isEmpty():
         meeting = scratch.store(meeting_points(texts.join(left.select("doc_id", "label").distinct(), "doc_id"), scratch))
-        labels = relabel(labels, scratch.store(links_between_groups(meeting, labels, texts, scratch)))
+        labels = relabel(labels, scratch.store(links_between_groups(meeting, texts, scratch)))
     copies = same.join(labels.withColumnRenamed("doc_id", "a"), "a", "left").select(
         F.col("b").alias("doc_id"), F.coalesce("label", "a").alias("label"))
     named = scratch.store(copies.union(labels))

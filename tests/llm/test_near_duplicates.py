@@ -1,6 +1,7 @@
 import random
 
-from crease.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from crease.llm.near_duplicates import drop_near_duplicates, links_between_groups, near_duplicate_groups
+from crease.sources.scratch import Scratch
 
 
 def brute_force(texts):
@@ -73,3 +74,25 @@ def test_rows_without_an_id_stay(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_groups_at_one_key_make_no_row_per_pair(spark, monkeypatch):
+    rng, sizes = random.Random(5), []
+    store = Scratch.store
+
+    def counted(self, df):
+        stored = store(self, df)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    word = lambda: "w" + str(rng.randrange(10**5))
+    passage = [word() for _ in range(40)]
+    texts = {i: " ".join(passage + [word() for _ in range(30)]) for i in range(300)}
+    texts[300] = texts[7] + " " + word()
+    texts = [(i, bytearray(t, "utf-8")) for i, t in texts.items()]
+    at_keys = [(key, i, i % 250 if i < 300 else 999) for key in (1, 2) for i, _ in texts]
+    links = links_between_groups(spark.createDataFrame(at_keys, "key long, doc_id long, label long"),
+                                 spark.createDataFrame(texts, "doc_id long, text binary"), Scratch(spark))
+    assert {tuple(sorted(r)) for r in links.collect()} == {(7, 999)}
+    assert max(sizes) <= len(texts)
