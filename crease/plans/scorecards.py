@@ -2,9 +2,9 @@
 progressions of single matches.
 
 Reports that follow an innings ball by ball first keep one version of each delivery
-(the feed re-sends and corrects rows, and a key's versions are reduced by a partial
-aggregate), then build running totals in two levels, per over and within an over, so
-no task ever sorts a whole innings, let alone a season.
+(the feed re-sends and corrects rows), then build running totals in two levels, per over and within an over, so
+no window holds a whole innings, let alone a season. Deliveries are dealt out by match for
+that, once: all steps after it group and join within matches, so none shuffles them again.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ INNINGS_BALLS = 120
 
 
 def latest_deliveries(raw: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per delivery key, the latest loaded version, with ``cols``."""
+    """One row per delivery key, the latest loaded version, with ``cols``. The rows of a match
+    are in one partition."""
     keep = [c for c in dict.fromkeys(DELIVERY_KEY + cols + ["loaded_at"])]
-    return one_version_per_key(raw.select(*keep), DELIVERY_KEY, "loaded_at", latest=True)
+    return one_version_per_key(raw.select(*keep).repartition("match_id"), DELIVERY_KEY, "loaded_at", latest=True)
 
 
 def _has_wicket() -> F.Column:
