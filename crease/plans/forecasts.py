@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.dates import iso_date
 from crease.plans.scorecards import chase_states, latest_deliveries
+from crease.sources.scratch import Scratch
 
 # Matches dated before this day train the models; later matches are scored.
 TEST_FROM = dt.date(2023, 1, 1)
@@ -106,7 +107,7 @@ def fit_stated_chances(raw: DataFrame, model_path: str) -> PipelineModel:
         Imputer(inputCols=STATED_FEATURES, outputCols=filled),
         VectorAssembler(inputCols=filled, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100),
-    ]).fit(_stated_features(rows)).write().overwrite().save(model_path)
+    ]).fit(Scratch(raw.sparkSession).store(_stated_features(rows).select(*STATED_FEATURES, "label"))).write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
 
