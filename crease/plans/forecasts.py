@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.dates import iso_date
-from crease.plans.scorecards import chase_states, latest_deliveries
+from crease.plans.scorecards import CHASE_COLUMNS, chase_states, latest_deliveries
 from crease.sources.scratch import Scratch
 
 # Matches dated before this day train the models; later matches are scored.
@@ -29,18 +29,21 @@ TEST_FROM = dt.date(2023, 1, 1)
 FIRST_OVERS_SEEN = 10
 
 
-def eligible_matches(raw: DataFrame) -> DataFrame:
-    """Matches with a parseable date on their rows (the earliest if rows disagree) and
-    no recorded special result (tie, no result, D/L) on any row, each with its date and
-    whether it is a test match. (match_id, match_date, is_test)"""
-    d = latest_deliveries(raw, ["dates_1", "match_result", "method"])
-    g = d.groupBy("match_id").agg(
-        F.min(iso_date("dates_1")).alias("match_date"),
-        F.count("match_result").alias("results"),
-        F.count("method").alias("methods"))
-    ok = F.col("match_date").isNotNull() & (F.col("results") == 0) & (F.col("methods") == 0)
-    return g.filter(ok).select("match_id", "match_date",
-                               (F.col("match_date") >= F.lit(TEST_FROM)).alias("is_test"))
+# What tells whether a match is eligible.
+MATCH_COLUMNS = ["dates_1", "match_result", "method"]
+
+
+def match_date_and_specials() -> dict[str, F.Column]:
+    """Aggregates over the deliveries of a match: its date (the earliest if rows disagree) and
+    how many rows record a special result (tie, no result, D/L)."""
+    return {"match_date": F.min(iso_date("dates_1")), "specials": F.count("match_result") + F.count("method")}
+
+
+def eligible(matches: DataFrame) -> DataFrame:
+    """The rows of matches with a parseable date and no special result on any row, each with
+    whether it is a test match."""
+    return (matches.filter(F.col("match_date").isNotNull() & (F.col("specials") == 0))
+            .withColumn("is_test", F.col("match_date") >= F.lit(TEST_FROM)))
 
 
 CHASE_FEATURES = ["runs_needed", "balls_left", "wickets_lost", "required_rate", "wickets_left_ratio",
@@ -48,7 +51,7 @@ CHASE_FEATURES = ["runs_needed", "balls_left", "wickets_lost", "required_rate",
 
 
 def chase_features(raw: DataFrame) -> DataFrame:
-    s = chase_states(raw).join(eligible_matches(raw), "match_id")
+    s = eligible(chase_states(latest_deliveries(raw, CHASE_COLUMNS + MATCH_COLUMNS), **match_date_and_specials()))
     balls = F.greatest(F.col("balls_left"), F.lit(1)).cast("double")
     return s.select(
         "match_id", "over_number", "delivery_number", "is_test",
@@ -71,8 +74,9 @@ def fit_chase_model(features: DataFrame):
 
 
 def chase_win_model(raw: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Win probability of the chasing side before each delivery of the test chases."""
-    feats = chase_features(raw)
+    """Win probability of the chasing side before each delivery of the test chases. Features
+    are stored, as fitting and scoring both read them."""
+    feats = Scratch(raw.sparkSession).store(chase_features(raw))
     model = fit_chase_model(feats)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -122,14 +126,16 @@ FIRST_INNINGS_FEATURES = ["runs_at_cut", "wickets_at_cut", "wickets_squared"]
 
 
 def first_innings_features(raw: DataFrame) -> DataFrame:
-    d = latest_deliveries(raw, ["runs_total", "wicket_kind"]).filter(F.col("innings") == 1)
-    seen = F.col("over_number") < FIRST_OVERS_SEEN
+    d = latest_deliveries(raw, ["runs_total", "wicket_kind", *MATCH_COLUMNS])
+    first = F.col("innings") == 1
+    seen = first & (F.col("over_number") < FIRST_OVERS_SEEN)
     g = d.groupBy("match_id").agg(
         F.sum(F.when(seen, F.col("runs_total"))).alias("runs_at_cut"),
         F.count_if(seen & F.col("wicket_kind").isNotNull()).alias("wickets_at_cut"),
-        F.sum("runs_total").alias("total"),
-        F.max("over_number").alias("last_over"))
-    g = g.filter(F.col("last_over") >= FIRST_OVERS_SEEN).join(eligible_matches(raw), "match_id")
+        F.sum(F.when(first, F.col("runs_total"))).alias("total"),
+        F.max(F.when(first, F.col("over_number"))).alias("last_over"),
+        *[value.alias(name) for name, value in match_date_and_specials().items()])
+    g = eligible(g.filter(F.col("last_over") >= FIRST_OVERS_SEEN))
     return g.select("match_id", "is_test",
                     F.coalesce(F.col("runs_at_cut"), F.lit(0)).cast("double").alias("runs_at_cut"),
                     F.col("wickets_at_cut").cast("double").alias("wickets_at_cut"),

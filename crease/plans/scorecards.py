@@ -132,32 +132,34 @@ def over_progression(raw: DataFrame) -> DataFrame:
         "legal_balls")
 
 
-def chase_states(raw: DataFrame) -> DataFrame:
-    """State of the chase before every kept innings-2 delivery: target, runs needed,
-    legal balls left and wickets lost, plus the innings' final runs.
+CHASE_COLUMNS = ["runs_total", "wicket_kind", "extras_wides", "extras_noballs"]
+
+
+def chase_states(d: DataFrame, **about: F.Column) -> DataFrame:
+    """State of the chase before every innings-2 delivery of ``d``, the latest deliveries with
+    at least CHASE_COLUMNS: target, runs needed, legal balls left and wickets lost, plus the
+    innings' final runs. Matches without both innings are left out. ``about`` names further
+    aggregates over all deliveries of a match.
 
     (match_id, over_number, delivery_number, target, runs_needed, balls_left,
-    wickets_lost, runs_total, chase_runs)"""
-    d = latest_deliveries(raw, ["runs_total", "wicket_kind", "extras_wides", "extras_noballs"])
-    target = (d.filter(F.col("innings") == 1).groupBy("match_id")
-              .agg((F.sum("runs_total") + 1).alias("target")))
-    chase = d.filter(F.col("innings") == 2)
-    totals = chase.groupBy("match_id").agg(F.sum(F.col("runs_total").cast("long")).alias("chase_runs"))
-    chase = running_totals(chase, ["match_id", "innings"], "over_number", "delivery_number",
-                           {"runs_before": F.col("runs_total"), "legal_before": is_legal_ball(),
+    wickets_lost, runs_total, chase_runs, about)"""
+    inn, runs = F.col("innings"), F.col("runs_total")
+    totals = d.groupBy("match_id").agg(
+        (F.sum(F.when(inn == 1, runs)) + 1).alias("target"), F.count_if(inn == 1).alias("first_balls"),
+        F.sum(F.when(inn == 2, runs)).alias("chase_runs"), *[value.alias(name) for name, value in about.items()])
+    chase = running_totals(d.filter(inn == 2), ["match_id", "innings"], "over_number", "delivery_number",
+                           {"runs_before": runs, "legal_before": is_legal_ball(),
                             "wickets_lost": _has_wicket()}, inclusive=False)
-    chase = chase.join(target, "match_id").join(totals, "match_id")
-    return chase.select(
+    return chase.join(totals.filter("first_balls > 0"), "match_id").select(
         "match_id", "over_number", "delivery_number", "target",
         (F.col("target") - F.col("runs_before")).alias("runs_needed"),
         (F.lit(INNINGS_BALLS) - F.col("legal_before")).alias("balls_left"),
-        "wickets_lost", "runs_total", "chase_runs",
-    )
+        "wickets_lost", "runs_total", "chase_runs", *about)
 
 
 def chase_required_rate(raw: DataFrame) -> DataFrame:
     """Runs needed, legal balls left and required rate before each chase delivery."""
-    s = chase_states(raw)
+    s = chase_states(latest_deliveries(raw, CHASE_COLUMNS))
     return s.select(
         "match_id", "over_number", "delivery_number", "target", "runs_needed", "balls_left",
         F.when(F.col("balls_left") > 0, ratio_half_up("runs_needed", "balls_left", scale=6))

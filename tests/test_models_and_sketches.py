@@ -188,3 +188,10 @@ def test_regular_innings_mart_has_one_row_per_player_match_team(spark, sf001):
     # Only matches whose attributes split can repeat a player.
     split = jobs.match_attribute_conflicts(spark, sf001).select("match_id")
     assert dup.join(split, "match_id", "left_anti").count() == 0
+
+
+def test_chases_are_not_shuffled_again_at_every_step(spark, sf001, capsys):
+    """All steps stay within a match, so only reading its deliveries deals rows out: for the
+    totals of the match, those of each over, and the single balls."""
+    jobs.chase_required_rate(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
