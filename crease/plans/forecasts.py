@@ -146,7 +146,7 @@ def first_innings_features(raw: DataFrame) -> DataFrame:
 def first_innings_total_model(raw: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predicted first-innings total of each test match from its first ten overs. The loss
     is linear for large errors, so a few collapses do not pull every prediction down."""
-    feats = first_innings_features(raw)
+    feats = Scratch(raw.sparkSession).store(first_innings_features(raw))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FIRST_INNINGS_FEATURES, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200),
