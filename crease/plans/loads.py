@@ -27,6 +27,8 @@ REPLACED = ["dim_venues", "dim_teams", "dim_players", "dim_officials", "dim_matc
 BUILD_ORDER = ["dim_events", "dim_venues", "dim_teams", "dim_players", "dim_officials",
                "dim_matches", "fct_deliveries", "player_match_performance"]
 
+# The IDs of so many matches take some tens of MB in an executor.
+MOST_COPIED_MATCHES = 500_000
 
 # Star-schema attribute holding each replaced table.
 _ATTRIBUTE = {"dim_venues": "venues", "dim_teams": "teams", "dim_players": "players",
@@ -64,16 +66,29 @@ def row_counts(store: TableStore) -> DataFrame:
 
 def unseen_deliveries(store: TableStore, schema: StarSchema) -> StarSchema:
     """Restrict the schema's fact to staged rows whose delivery key is not stored, before
-    any name is resolved for them. Dimensions still come from every row. The unseen keys are
-    found among the keys alone; whole rows only meet those that are left."""
+    any name is resolved for them. Dimensions still come from every row.
+
+    The unseen keys are found among the keys alone, an over at a time: each delivery is a bit
+    of its over. Whole rows are shuffled only for matches that have unseen deliveries, as long
+    as there are at most ``MOST_COPIED_MATCHES`` of these."""
     if store.exists("fct_deliveries"):
-        stored = store.read("fct_deliveries").select(*STAGED_KEY, F.lit(1).alias("stored"))
-        keys = stored.unionByName(schema.stg.select(*STAGED_KEY, F.lit(0).alias("stored")))
-        unseen = Scratch(store.spark).store(
-            keys.groupBy(*STAGED_KEY).agg(F.max("stored").alias("stored")).where("stored = 0")
-            .select(*[F.col(c).alias(f"unseen_{c}") for c in STAGED_KEY]))
-        same = [F.col(c).eqNullSafe(F.col(f"unseen_{c}")) for c in STAGED_KEY]
-        schema.__dict__["fact_source"] = schema.stg.join(unseen, same, "left_semi")
+        scratch = Scratch(store.spark)
+        over = [*STAGED_KEY[:-1], F.shiftright("delivery_in_over", 6).alias("balls")]
+        ball, none = F.expr("coalesce(shiftleft(1L, delivery_in_over & 63), 1L)"), F.lit(0).cast("long")
+        stored = store.read("fct_deliveries").select(*over, ball.alias("stored"), none.alias("given"))
+        given = schema.stg.select(*over, none.alias("stored"), ball.alias("given"))
+        names = [*STAGED_KEY[:-1], "balls"]
+        unseen = scratch.store(
+            stored.unionByName(given).groupBy(*names)
+            .agg(F.bit_or("given").bitwiseAND(F.bitwise_not(F.bit_or("stored"))).alias("unseen")).where("unseen != 0")
+            .select("unseen", *[F.col(c).alias(f"unseen_{c}") for c in names]))
+        matches = scratch.store(unseen.select(F.col("unseen_match_id").alias("touched_match")).distinct())
+        rows = schema.stg
+        if matches.count() <= MOST_COPIED_MATCHES:
+            rows = rows.join(F.broadcast(matches), F.col("match_id").eqNullSafe(F.col("touched_match")), "left_semi")
+        same = [F.col(c).eqNullSafe(F.col(f"unseen_{c}")) for c in STAGED_KEY[:-1]]
+        same += [F.shiftright("delivery_in_over", 6).eqNullSafe(F.col("unseen_balls")), F.col("unseen").bitwiseAND(ball) != 0]
+        schema.__dict__["fact_source"] = rows.join(unseen, same, "left_semi")
     return schema
 
 

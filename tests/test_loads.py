@@ -111,6 +111,24 @@ def test_unseen_deliveries_are_found_by_their_keys_alone(spark):
     assert loads.load_fact(store, first.unionByName(feed(spark, new))).count() == 45
 
 
+def test_whole_rows_of_loaded_matches_are_not_shuffled(spark):
+    first = feed(spark, worked_rows())
+    store = TableStore.fresh(spark)
+    loads.load_fact(store, first)
+    far = [dict(r, delivery_number=r["delivery_number"] + 64) for r in worked_rows()]
+    source = first.unionByName(feed(spark, far + worked_rows(over_number=1) + worked_rows(match_id=2)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unseen = loads.unseen_deliveries(store, StarSchema(source)).fact_source
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan.split("Exchange hashpartitioning")[1]
+    assert Counter((r.match_id, r.over_in_innings, r.delivery_in_over > 64) for r in unseen.collect()) == {
+        (1, 0, True): 9, (1, 1, False): 9, (2, 0, False): 9}
+
+
 def test_performance_load_chooses_versions_without_rosters(spark, monkeypatch):
     chosen = []
 
