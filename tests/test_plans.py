@@ -75,3 +75,10 @@ def test_few_names_are_looked_up_without_shuffling_the_fact(spark):
     columns = ["match_id", "batter", *(out for _, out in PLAYER_ROLES)]
     assert sorted(map(str, copied.select(columns).collect())) == sorted(map(str, joined.select(columns).collect()))
     assert {r.batter_id for r in copied.where("match_id = 1").collect()} == {"r1", "b1", "b2"}
+
+
+def test_literal_fact_hashes_keys_before_rows_fan_out(spark):
+    fact = StarSchema(feed(spark, worked_rows())).fact_literal
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan and "md5" not in plan[:plan.rindex("Generate explode")]
+    assert fact.where("innings = 1 AND delivery_in_over = 1").count() == 8
