@@ -49,6 +49,14 @@ _RAW_FIELDS = (
        ("replacement_reason", _S), ("loaded_at", T.TimestampType())]
 )
 
+# Columns that every delivery of a match repeats.
+MATCH_COLUMNS = (["match_id", "city", "dates_1", "dates_2", "dates_3", "event_name", "match_number", "event_stage",
+                  "gender", "match_type", "match_type_number", "season", "team_type", "venue", "team_1", "team_2",
+                  "toss_winner", "toss_decision", "winner", "match_result", "by_wickets", "by_runs", "method", "overs",
+                  "balls_per_over", "player_of_match", "player_of_match_id"]
+                 + OFFICIAL_NAME_COLUMNS + [f"{c}_id" for c in OFFICIAL_NAME_COLUMNS]
+                 + ROSTER_NAME_COLUMNS + ROSTER_ID_COLUMNS)
+
 RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _RAW_FIELDS])
 
 

@@ -38,3 +38,14 @@ def test_every_feed_column_is_profiled(spark, request, which):
             assert row.null_rows == exact[2 * i] and row.not_null == (exact[2 * i] == 0)
             assert abs(row.distinct_values - exact[2 * i + 1]) <= max(2, exact[2 * i + 1] / 20), c
     assert not got
+
+
+def test_repeated_columns_are_sketched_once_per_combination(spark):
+    rows = [(i, "home" if i % 2 else None, " ", i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "ball int, side string, note string, innings int")
+    got = profile_columns(df, ["side", "note", "innings"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, profile_columns(df).collect()))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [side" in plan[plan.rindex("hll_sketch_agg"):]
+    empty = profile_columns(df.limit(0), ["side", "note", "innings"]).collect()
+    assert {tuple(r)[1:] for r in empty} == {(0, 0, True, 0, 0)}
