@@ -354,7 +354,8 @@ def key_uniqueness_checks(spark, source_dir):
 
 
 def not_null_checks(spark, source_dir):
-    return quality.not_null_checks(_schema(spark, source_dir).fact)
+    s = _schema(spark, source_dir)
+    return quality.not_null_checks(s.stg, s.players)
 
 
 def duplicate_delivery_report(spark, source_dir):

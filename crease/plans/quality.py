@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import team_of_batter
-from crease.functions.dates import iso_date
+from crease.functions.dates import date_key, iso_date
 from crease.functions.keys import row_digest
 from crease.operators.checks import check_unique
 from crease.operators.components import components_by_shared_value
 from crease.operators.unpivot import unpivot_entities
+from crease.plans.dimensions import event_id, venue_id
+from crease.plans.facts import PLAYER_ROLES, batting_and_bowling_team, name_index
 from crease.plans.scorecards import DELIVERY_KEY, INNINGS_BALLS, latest_deliveries
 from crease.sources.feed import ROSTER_NAME_COLUMNS, RAW_SCHEMA
 
@@ -70,10 +72,29 @@ NOT_NULL_FACT_COLUMNS = ["event_id", "match_date_key", "venue_id", "batting_team
                          "bowling_team_id", "batter_id", "bowler_id", "non_striker_id"]
 
 
-def not_null_checks(fact: DataFrame) -> DataFrame:
-    """NULL counts of the fact's key columns, from a single pass over the fact."""
-    g = fact.agg(F.count(F.lit(1)).alias("total_rows"),
-                 *[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_FACT_COLUMNS])
+def not_null_checks(stg: DataFrame, players: DataFrame) -> DataFrame:
+    """NULL counts of the fact's key columns, from a single pass over the staged rows.
+
+    Rows are counted per column and printed name first. Names then resolve as in the fact, on
+    that small result, so no delivery is joined."""
+    batting, bowling = batting_and_bowling_team()
+    keys = {"event_id": event_id(), "match_date_key": date_key("match_date"), "venue_id": venue_id(),
+            "batting_team_id": batting, "bowling_team_id": bowling}
+    roles = {player: name for name, player in PLAYER_ROLES if player in NOT_NULL_FACT_COLUMNS}
+    values = F.array(
+        *[F.struct(F.lit(c).alias("key"), key.isNull().alias("missing"), F.lit(None).cast("string").alias("player_name"))
+          for c, key in keys.items()],
+        *[F.struct(F.lit(c).alias("key"), F.col("match_id").isNull().alias("missing"), F.col(name).alias("player_name"))
+          for c, name in roles.items()])
+    counts = (stg.select(F.inline(values)).groupBy("key", "missing", "player_name").agg(F.count(F.lit(1)).alias("n"))
+              .join(name_index(players), "player_name", "left"))
+    unresolved = F.col("missing") | F.col("key").isin(*roles) & F.col("player_id").isNull()
+
+    def rows(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    g = counts.agg(rows(F.col("key") == NOT_NULL_FACT_COLUMNS[0]).alias("total_rows"),
+                   *[rows((F.col("key") == c) & unresolved).alias(c) for c in NOT_NULL_FACT_COLUMNS])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows"))
                      for c in NOT_NULL_FACT_COLUMNS])
     return g.select(F.inline(rows), "total_rows")

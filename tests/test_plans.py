@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from crease.plans.dimensions import dim_players
 from crease.plans.facts import PLAYER_ROLES, name_index, with_players
 from crease.plans.model import StarSchema
-from crease.plans.quality import duplicate_delivery_report, match_attribute_conflicts
+from crease.plans.quality import duplicate_delivery_report, match_attribute_conflicts, not_null_checks
 from crease.plans.seasons import player_debuts, player_team_seasons
 from crease.sources.feed import read_feed, stage_deliveries
 from tests.worked_match import feed, worked_rows
@@ -82,3 +82,13 @@ def test_literal_fact_hashes_keys_before_rows_fan_out(spark):
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert "md5" in plan and "md5" not in plan[:plan.rindex("Generate explode")]
     assert fact.where("innings = 1 AND delivery_in_over = 1").count() == 8
+
+
+def test_unresolved_keys_are_counted_without_joining_deliveries(spark):
+    s = StarSchema(feed(spark, worked_rows() + worked_rows(match_id=None, city=None, innings=3)))
+    checks = not_null_checks(s.stg, s.players)
+    assert {r.column_name: (r.null_rows, r.total_rows) for r in checks.collect()} == {
+        "event_id": (0, 18), "match_date_key": (0, 18), "venue_id": (9, 18), "batting_team_id": (9, 18),
+        "bowling_team_id": (9, 18), "batter_id": (9, 18), "bowler_id": (9, 18), "non_striker_id": (9, 18)}
+    plan = checks._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Aggregate" in plan[plan.index("Join"):plan.rindex("Generate")]
