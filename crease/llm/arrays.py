@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,19 @@ def gather(rows: list[dict], kind: str, width: tuple[int, ...] = ()) -> tuple[np
                 [np.zeros((0, *width), np.int64)] + [_numbers(r["counts"], (r["n"], *width)) for r in own])
 
 
+def repeated_values(parts: Iterable[tuple[bytes, int]], n: int) -> np.ndarray:
+    """The values found more than once in squeezed ``parts``, given with their lengths, of ``n``
+    values in all; ascending. Takes little more memory than the values themselves."""
+    values, at = np.empty(n, np.uint64), 0
+    for data, size in parts:
+        values[at:at + size] = expand(data, size)
+        at += size
+    values.sort()
+    again = values[1:] == values[:-1]
+    again[1:] &= values[2:] != values[:-2]
+    return values[1:][again]
+
+
 def write_array(folder: str, name: str, array: np.ndarray) -> str:
     system, root = open_path(folder)
     system.create_dir(root, recursive=True)

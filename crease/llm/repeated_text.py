@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.llm.arrays import BLOCK, BLOCKS, blocks, edges, gather, mapped, write_array
+from crease.llm.arrays import edges, mapped, repeated_values, squeeze, write_array
 from crease.llm.hashing import BASE, mix, powers, small_batches
 from crease.llm.suffix_array import suffix_array
 from crease.sources.scratch import Scratch
@@ -221,6 +221,7 @@ def repeated_windows(regions: DataFrame, shards: int) -> DataFrame:
 
 
 PLACES = pa.schema([("shard", pa.int64()), ("places", pa.list_(pa.binary()))])
+ANCHORS = pa.schema([("shard", pa.int64()), ("n", pa.int64()), ("anchors", pa.binary())])
 
 
 def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000, group_bytes: int = 250_000) -> DataFrame:
@@ -234,27 +235,31 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000, group_bytes:
     shards = max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[np.ndarray] = []
 
         def send() -> pa.RecordBatch:
-            anchors, times = (np.concatenate(x) for x in zip(*held))
+            anchors = np.sort(np.concatenate(held))
             held.clear()
-            values, at = np.unique(anchors, return_inverse=True)
-            return pa.RecordBatch.from_pylist(list(blocks("anchors", values, np.minimum(np.bincount(at, times), 2).astype(np.int64), shards)), BLOCKS)
+            # An anchor that is there twice is known to repeat, so no more of it is sent.
+            anchors = np.append(anchors[:2], anchors[2:][anchors[2:] != anchors[:-2]])
+            cuts = [0, *np.searchsorted(anchors, edges(shards)), len(anchors)]
+            return pa.RecordBatch.from_pylist([{"shard": s, "n": b - a, "anchors": squeeze(anchors[a:b])}
+                                               for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], ANCHORS)
 
         for batch in small_batches(batches):
             for found in regions(batch["text"].to_pylist()):
-                held.append((found["anchor"].astype(np.uint64), 1 + found["twice"]))
-            if sum(len(a) for a, _ in held) > 500_000:
+                held.append(np.repeat(found["anchor"].astype(np.uint64), 1 + found["twice"]))
+            if sum(map(len, held)) > 500_000:
                 yield send()
         if held:
             yield send()
 
     def keep(table: pa.Table) -> pa.Table:
-        anchors, times = gather(table.to_pylist(), "anchors")
-        return pa.table({"shard": table["shard"][:1], "file": [write_array(folder, "anchors", anchors[times > 1])]})
+        sizes = table["n"].to_pylist()
+        anchors = repeated_values(zip((a.as_py() for a in table["anchors"]), sizes), sum(sizes))
+        return pa.table({"shard": table["shard"][:1], "file": [write_array(folder, "anchors", anchors)]})
 
-    files = {r.shard: r.file for r in docs.select("text").mapInArrow(count, BLOCK).groupBy("shard")
+    files = {r.shard: r.file for r in docs.select("text").mapInArrow(count, "shard long, n long, anchors binary").groupBy("shard")
              .applyInArrow(keep, "shard long, file string").collect()}
 
     def shared(anchors: np.ndarray) -> np.ndarray:
@@ -307,9 +312,13 @@ def repeated_spans(docs: DataFrame, shard_bytes: int = 100_000_000, group_bytes:
             if held[0]["anchor"][0] != batch["anchor"][-1]:
                 rows = pa.concat_batches(held)
                 anchors = rows["anchor"].to_numpy()
-                last = int(np.searchsorted(anchors, anchors[-1]))
-                yield spans(rows.slice(0, last))
-                held = [rows.slice(last)]
+                # Some anchors at a time, as a suffix array takes far more memory than its text.
+                first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+                piece = np.cumsum(pc.binary_length(rows["text"]).to_numpy(), dtype=np.int64)[first[1:] - 1] // PIECE_BYTES
+                cuts = [0, *first[1:-1][np.diff(piece) != 0].tolist(), int(first[-1])]
+                for a, b in zip(cuts, cuts[1:]):
+                    yield spans(rows.slice(a, b - a))
+                held = [rows.slice(cuts[-1])]
         if held:
             yield spans(pa.concat_batches(held))
 
