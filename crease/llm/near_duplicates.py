@@ -153,12 +153,71 @@ def _links(label: np.ndarray, n: np.ndarray, values: np.ndarray,
     return {"label_a": found[:, 0], "label_b": found[:, 1]}
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's shingles fall in each of so many equal ranges of hashes, at most 255.
+    There are one or two shingles to a range, but for small sets, so that sets which share
+    little differ in many ranges however long they are."""
+    bits = max(9, (len(shingles) // 2).bit_length())
+    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def most_shared(outlines: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """For every two sets, a number of shingles that they can't share more than: the sum of the
+    smaller counts. Of sets with different ranges, the finer are added up to the coarser."""
+    most = np.zeros((len(sizes), len(sizes)), np.int64)
+    ranges = np.array([len(o) for o in outlines])
+    for r in np.unique(ranges):
+        finer, own = np.flatnonzero(ranges >= r), np.flatnonzero(ranges == r)
+        counts = np.stack([np.minimum(outlines[i].reshape(r, -1).sum(axis=1), 255).astype(np.uint8) for i in finer])
+        uncounted = sizes[finer] - counts.sum(axis=1, dtype=np.int64)
+        for i, at in zip(own, np.searchsorted(finer, own)):
+            most[i, finer] = most[finer, i] = np.minimum(counts[at], counts).sum(axis=1, dtype=np.int64) + np.minimum(uncounted[at], uncounted)
+    return most
+
+
+def _may_link(table: pa.Table) -> pa.Table:
+    """The (doc_id, label, size, ranges, outline) rows that may have a link to another label, with
+    a number for all that hang together by such links."""
+    doc, label, size = (table[c].to_numpy() for c in ("doc_id", "label", "size"))
+    outlines = [np.frombuffer(pa.decompress(o.as_py(), n, "zstd", asbytes=True), np.uint8) for o, n in zip(table["outline"], table["ranges"].to_pylist())]
+    both = most_shared(outlines, size)
+    near = (100 * both >= 75 * (size[:, None] + size - both)) & (label[:, None] != label)
+    some = near.any(axis=1)
+    np.fill_diagonal(near, some)
+    first, before = np.arange(len(doc)), np.zeros(0)
+    while not np.array_equal(first, before):
+        before, first = first, np.where(near, first, len(doc)).min(axis=1)
+    members = np.zeros(len(doc) + 1, np.uint64)
+    np.add.at(members, first, mix(doc.astype(np.uint64)))
+    return pa.table({"meeting": members[first[some]].view(np.int64), "doc_id": doc[some], "label": label[some]})
+
+
+def meetings(buckets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """(meeting, doc_id, label): the documents of each key that are worth comparing in full, from
+    rows (key, doc_id, label). Those found together at several keys are given once, so that
+    few texts travel, and seldom twice."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                rows = batch.slice(at, 500)
+                sets = [np.unique(v) for v in split(*shingles(*word_hashes(rows["text"].to_pylist())))]
+                found = [outline(s) for s in sets]
+                yield pa.record_batch({"doc_id": rows["doc_id"], "size": np.array([len(s) for s in sets], np.int64), "ranges": np.array([len(o) for o in found], np.int64),
+                                       "outline": [pa.compress(o.tobytes(), "zstd", asbytes=True) for o in found]})
+
+    outlines = scratch.store(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+                             .select("doc_id", "text").mapInArrow(run, "doc_id long, size long, ranges long, outline binary"))
+    return scratch.store(buckets.join(outlines, "doc_id").groupBy("key").applyInArrow(
+        _may_link, "meeting long, doc_id long, label long").distinct())
+
+
 def links_between_groups(buckets: DataFrame, texts: DataFrame, scratch: Scratch, size: int = 128) -> DataFrame:
     """(label_a, label_b) for groups with a link between two documents that meet at a key, from
     rows (key, doc_id, label) with each document once per key.
 
     No pair of documents or groups becomes a row: up to ``size`` documents of a key are
-    compared in one go, and more are dealt into blocks of about that size, which are compared
+    compared in one go, without those that cannot have a link there, and more are dealt into blocks of about that size, which are compared
     with each other. A group that fills a block has blocks of its own, not compared among
     themselves. Where the same documents meet at several keys, they are compared at one."""
     same = [F.bit_xor(F.xxhash64(F.lit(i), "doc_id")).alias(f"docs_{i}") for i in range(2)]
@@ -166,7 +225,7 @@ def links_between_groups(buckets: DataFrame, texts: DataFrame, scratch: Scratch,
             .where("low < high").groupBy("n", "docs_0", "docs_1").agg(F.min("key").alias("key")).select("key", "n"))
     held = scratch.store(buckets.join(keys, "key"))
     few, many = held.where(F.col("n") <= size), held.where(F.col("n") > size).drop("n")
-    links = few.join(texts, "doc_id").groupBy("key").applyInArrow(
+    links = meetings(few.drop("n"), texts, scratch).join(texts, "doc_id").groupBy("meeting").applyInArrow(
         lambda table: pa.table(_links(*_sets(table), *_sets(table))), "label_a long, label_b long")
     if many.isEmpty():
         return links.distinct()

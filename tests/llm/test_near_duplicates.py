@@ -1,6 +1,8 @@
 import random
 
-from crease.llm.near_duplicates import drop_near_duplicates, links_between_groups, near_duplicate_groups
+import numpy as np
+
+from crease.llm.near_duplicates import drop_near_duplicates, links_between_groups, meetings, most_shared, near_duplicate_groups, outline
 from crease.sources.scratch import Scratch
 
 
@@ -96,3 +98,29 @@ def test_many_groups_at_one_key_make_no_row_per_pair(spark, monkeypatch):
                                  spark.createDataFrame(texts, "doc_id long, text binary"), Scratch(spark))
     assert {tuple(sorted(r)) for r in links.collect()} == {(7, 999)}
     assert max(sizes) <= len(texts)
+
+
+def test_documents_that_may_link_meet_once(spark):
+    rng = random.Random(4)
+    word = lambda: "w" + str(rng.randrange(10**5))
+    passage = [word() for _ in range(60)]
+    texts = {i: " ".join(passage + [word() for _ in range(100)]) for i in range(40)}
+    texts |= {100 + i: texts[i] + " " + " ".join(word() for _ in range(30)) for i in (3, 4)}
+    at_keys = [(key, i) for key in range(10) for i in (3, 4, 103, 104, 5 + 3 * key, 6 + 3 * key)]
+    found = meetings(spark.createDataFrame([(key, i, i) for key, i in at_keys], "key long, doc_id long, label long"),
+                     spark.createDataFrame([(i, bytearray(t, "utf-8")) for i, t in texts.items()], "doc_id long, text binary"), Scratch(spark))
+    met = {}
+    for r in found.collect():
+        met.setdefault(r.meeting, []).append(r.doc_id)
+    assert sorted(map(sorted, met.values())) == [[3, 103], [4, 104]]
+
+
+def test_outlines_never_understate_what_sets_share():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 1 << 64, 6_000, np.uint64)
+    sets = [np.unique(rng.choice(pool[:n], n // 2)) for n in (2, 900, 2_000, 6_000, 6_000)] + [pool[:5_000], pool[1_000:], pool[:1_000] >> np.uint64(20)]
+    most = most_shared([outline(s) for s in sets], np.array([len(s) for s in sets]))
+    shared = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    assert (most >= shared).all() and (np.diag(most) == np.diag(shared)).all()
+    strangers = [np.unique(rng.integers(0, 1 << 64, 5_000, np.uint64)) for _ in range(2)]
+    assert most_shared([outline(s) for s in strangers], np.array([5_000, 5_000]))[0, 1] < 3_500
