@@ -72,54 +72,54 @@ def route_late_rows(stream: DataFrame, late_path: str, on_time_path: str, checkp
 
 # Live views ----------------------------------------------------------------------------
 
-def _first_versions(new: pd.DataFrame, stored: list | None, value_cols: list[str]) -> pd.DataFrame:
+def _order(version: list) -> list:
+    """Sorts versions of a ball by load time, then by content; missing values come last."""
+    return [(v is None, 0 if v is None else v) for v in version]
+
+
+def first_versions(stored: list[list], new: list[pd.DataFrame], value_cols: list[str]) -> list[list]:
     """Merge stored first versions with newly arrived rows: per ball, the row with the
     smallest load time (ties broken by content, so any arrival order gives the same
-    answer). Load times are whole microseconds since 1970, whatever the session's zone."""
-    cols = BALL + ["loaded_at"] + value_cols
-    new = new[cols].copy()
-    if stored:
-        old = pd.DataFrame(stored, columns=cols).astype(new.dtypes.to_dict(), errors="ignore")
-        rows = pd.concat([new, old], ignore_index=True)
-    else:
-        rows = new
-    rows = rows.sort_values(cols, na_position="last", kind="mergesort")
-    return rows.drop_duplicates(subset=BALL, keep="first")
+    answer). Load times are whole microseconds since 1970, whatever the session's zone.
+    An innings has few rows, for which plain lists are much faster than data frames."""
+    first = {tuple(version[:len(BALL)]): version for version in stored}
+    for rows in new:
+        columns = [[None if v != v else v for v in rows[c].tolist()] for c in BALL + ["loaded_at"] + value_cols]
+        for version in map(list, zip(*columns)):
+            known = first.setdefault(tuple(version[:len(BALL)]), version)
+            if known is not version and _order(version) < _order(known):
+                first[tuple(version[:len(BALL)])] = version
+    return list(first.values())
 
 
 def _live(value_cols: list[str], summarise):
     def fn(key, batches, state):
-        new = pd.concat(list(batches), ignore_index=True)
-        stored = json.loads(state.get[0]) if state.exists else None
-        rows = _first_versions(new, stored, value_cols)
-        state.update((rows.to_json(orient="values"),))
-        yield summarise(key, rows)
+        stored = json.loads(state.get[0]) if state.exists else []
+        versions = first_versions(stored, list(batches), value_cols)
+        state.update((json.dumps(versions),))
+        yield summarise(key, versions)
     return fn
 
 
-def _batting_snapshot(key, rows: pd.DataFrame) -> pd.DataFrame:
-    g = rows.groupby("batter", dropna=False)
-    out = pd.DataFrame({
-        "runs": g["runs_batter"].sum(min_count=1),
-        "balls": g.size(),
-        "fours": g["runs_batter"].apply(lambda s: int((s == 4).sum())),
-        "sixes": g["runs_batter"].apply(lambda s: int((s == 6).sum())),
-    }).reset_index()
-    out.insert(0, "innings", key[1])
-    out.insert(0, "match_id", key[0])
-    return out[["match_id", "innings", "batter", "runs", "balls", "fours", "sixes"]]
+def _batting_snapshot(key, versions: list[list]) -> pd.DataFrame:
+    runs_of: dict[str | None, list] = {}
+    for *_, batter, runs in versions:
+        runs_of.setdefault(batter, []).append(runs)
+    rows = []
+    for batter, runs in runs_of.items():
+        known = [int(r) for r in runs if r is not None]
+        rows.append((key[0], key[1], batter, sum(known) if known else None, len(runs), known.count(4), known.count(6)))
+    return pd.DataFrame(rows, columns=["match_id", "innings", "batter", "runs", "balls", "fours", "sixes"])
 
 
-def _scoreboard_snapshot(key, rows: pd.DataFrame) -> pd.DataFrame:
-    wides = pd.to_numeric(rows["extras_wides"], errors="coerce").fillna(0)
-    noballs = pd.to_numeric(rows["extras_noballs"], errors="coerce").fillna(0)
-    legal = (wides == 0) & (noballs == 0)
+def _scoreboard_snapshot(key, versions: list[list]) -> pd.DataFrame:
+    _, _, loaded, runs, wickets, wides, noballs = zip(*versions)
     return pd.DataFrame([{
         "match_id": key[0], "innings": key[1],
-        "runs": int(rows["runs_total"].sum()),
-        "wickets": int(rows["wicket_kind"].notna().sum()),
-        "legal_balls": int(legal.sum()),
-        "last_loaded_at": int(rows["loaded_at"].max()),
+        "runs": int(sum(r or 0 for r in runs)),
+        "wickets": sum(w is not None for w in wickets),
+        "legal_balls": sum(not w and not n for w, n in zip(wides, noballs)),
+        "last_loaded_at": max((int(t) for t in loaded if t is not None), default=None),
     }])
 
 

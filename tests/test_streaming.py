@@ -2,6 +2,7 @@
 order, including when the stream stops and later resumes from its checkpoint."""
 
 import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 
 from crease import jobs
@@ -126,3 +127,14 @@ def test_live_chances_rank_chases_and_survive_restart(spark, sf001, tmp_path):
     n = hit.sum()
     assert scored["win_probability"].between(0, 1).all() and 0 < n < len(both)
     assert (ranks[hit].sum() - n * (n + 1) / 2) / (n * (len(both) - n)) >= 0.75
+
+
+def test_first_version_of_each_ball_is_kept_whatever_arrives():
+    columns = [*live.BALL, "loaded_at", "batter", "runs_batter"]
+    rows = [(0, 1, 50, "A", 4), (0, 1, 40, "A", None), (0, 1, 40, "A", 6), (0, 2, 40, None, 1), (None, 2, 40, "B", 1), (None, 2, 45, "B", 2)]
+    want = [[0, 1, 40, "A", 6], [0, 2, 40, None, 1], [None, 2, 40, "B", 1]]
+    for given in (rows, rows[::-1]):
+        for cut in range(len(rows)):
+            stored = live.first_versions([], [pd.DataFrame(given[:cut], columns=columns)], columns[3:])
+            got = live.first_versions(stored, [pd.DataFrame(given[cut:], columns=columns)], columns[3:])
+            assert sorted(got, key=str) == sorted(want, key=str)
